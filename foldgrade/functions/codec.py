@@ -54,6 +54,76 @@ def pack_maps(df: DataFrame, matrix: str = "contact_map", out: str = "packed") -
     return df.select(*keep, matrix).mapInArrow(run, schema)
 
 
+def contact_weights(x: np.ndarray, y: np.ndarray, z: np.ndarray, cutoff: float) -> np.ndarray:
+    """max(0, cutoff - d) for all residue pairs, row-major; same operation order as the SQL form."""
+    dx = x[:, None] - x[None, :]
+    dy = y[:, None] - y[None, :]
+    dz = z[:, None] - z[None, :]
+    d2 = dx * dx
+    d2 += dy * dy
+    d2 += dz * dz
+    return np.maximum(0.0, cutoff - np.sqrt(d2)).ravel()
+
+
+def gray_values(values: np.ndarray, scale: float) -> np.ndarray:
+    """v * scale in double, narrowed to float32, clamped to 0..255, truncated; NaN -> 0."""
+    narrowed = (values * scale).astype(np.float32)
+    clipped = np.clip(np.nan_to_num(narrowed, nan=0.0), 0.0, 255.0)
+    return np.trunc(clipped).astype(np.int32)
+
+
+def _contact_batch(batch: pa.RecordBatch, keep: list[str], residues: str, cutoff: float,
+                   with_pixels: bool, scale: float) -> pa.RecordBatch:
+    res = batch.column(residues)
+    offsets = res.offsets.to_numpy()
+    atoms = res.values
+    xs, ys, zs = (atoms.field(f).to_numpy(zero_copy_only=False) for f in ("x", "y", "z"))
+    sides, maps = [], []
+    for i in range(len(batch)):
+        a, b = offsets[i], offsets[i + 1]
+        sides.append(b - a)
+        maps.append(contact_weights(xs[a:b], ys[a:b], zs[a:b], cutoff))
+    flat = np.concatenate(maps) if maps else np.zeros(0)
+    list_offsets = np.concatenate([[0], np.cumsum([m.size for m in maps])]).astype(np.int32)
+    cols = [batch.column(c) for c in keep]
+    names = list(keep)
+    cols.append(pa.array(np.asarray(sides, dtype=np.int32)))
+    names.append("n")
+    cols.append(pa.ListArray.from_arrays(pa.array(list_offsets), pa.array(flat, type=pa.float64())))
+    names.append("contact_map")
+    if with_pixels:
+        gray = gray_values(flat, scale)
+        cols.append(pa.ListArray.from_arrays(pa.array(list_offsets), pa.array(gray)))
+        names.append("pixels")
+        sums = np.add.reduceat(gray.astype(np.int64), list_offsets[:-1]) if gray.size else np.zeros(0)
+        sums = np.where(np.diff(list_offsets) > 0, sums, 0) if len(maps) else sums
+        cols.append(pa.array(np.asarray(sums, dtype=np.int64)))
+        names.append("pixel_sum")
+    return pa.RecordBatch.from_arrays(cols, names=names)
+
+
+def contact_maps_arrow(df: DataFrame, residues: str = "residues", cutoff: float = 25.5,
+                       with_pixels: bool = False, scale: float = 10.0) -> DataFrame:
+    """Replace the residue array by n and the contact map (optionally pixels and their sum).
+
+    Each structure's map is one vectorized NumPy kernel over an Arrow batch;
+    the result equals the built-in ``transform`` form bit for bit.
+    """
+    keep = [c for c in df.columns if c != residues]
+    fields = [df.schema[c] for c in keep] + [
+        T.StructField("n", T.IntegerType()),
+        T.StructField("contact_map", T.ArrayType(T.DoubleType()))]
+    if with_pixels:
+        fields.append(T.StructField("pixels", T.ArrayType(T.IntegerType())))
+        fields.append(T.StructField("pixel_sum", T.LongType()))
+
+    def run(batches):
+        for batch in batches:
+            yield _contact_batch(batch, keep, residues, cutoff, with_pixels, scale)
+
+    return df.mapInArrow(run, T.StructType(fields))
+
+
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def unpack_float64(blobs: pa.Array) -> pa.Array:
     """Little-endian float64 bytes -> array<double>; callers check the length first."""

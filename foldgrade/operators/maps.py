@@ -12,7 +12,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldgrade.functions.gray import gray_pixels
+from foldgrade.functions import codec
+from foldgrade.functions.gray import GRAY_SCALE, gray_pixels
 from foldgrade.functions.text import is_decimal, parse_decimal
 
 # Default contact weight: 25.5 A minus the C-alpha distance, floored at 0;
@@ -44,13 +45,38 @@ def contact_map_column(residues: Column,
 
 
 def with_contact_map(df: DataFrame, residues: str = "residues",
-                     weight: Callable[[Column], Column] = default_weight) -> DataFrame:
+                     weight: Callable[[Column], Column] | None = None,
+                     with_pixels: bool = False) -> DataFrame:
+    """Add ``n`` and ``contact_map`` (and ``pixels``) and drop the residue array.
+
+    The default weight runs as one vectorized kernel per structure in Arrow
+    batches; a custom ``Column -> Column`` weight runs as built-in nested
+    ``transform`` expressions.  Both give identical values for the default.
+    """
+    if weight is None or weight is default_weight:
+        return codec.contact_maps_arrow(df, residues, CONTACT_CUTOFF, with_pixels, GRAY_SCALE)
+    out = df.withColumns({
+        "n": F.size(residues).cast("int"),
+        "contact_map": contact_map_column(F.col(residues), weight),
+    }).drop(residues)
+    if with_pixels:
+        out = with_pixels_column(out).withColumn("pixel_sum", pixel_sum(F.col("pixels")))
+    return out
+
+
+def with_contact_map_sql(df: DataFrame, residues: str = "residues",
+                         weight: Callable[[Column], Column] = default_weight) -> DataFrame:
+    """The built-in expression form of ``with_contact_map`` (keeps the residues)."""
     return df.withColumns({
         "n": F.size(residues).cast("int"),
         "contact_map": contact_map_column(F.col(residues), weight),
     })
 
 
+def with_pixels_column(df: DataFrame) -> DataFrame:
+    return df.withColumn("pixels", gray_pixels(F.col("contact_map")))
+
+
 def with_pixels(df: DataFrame, matrix: str = "contact_map", out: str = "pixels") -> DataFrame:
     return df.withColumn(out, gray_pixels(F.col(matrix)))
 

@@ -249,3 +249,101 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (keys.unionByName(reports).unionByName(structures).unionByName(texts)
             .groupBy("source_table", "round", "reason")
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+# Reference SQL (DuckDB) for structures and the catalog, written the direct way:
+# window dedup of C-alpha lines and a residue self-join for the maps.
+STRUCTURE_CTES = ("WITH keys AS (" + CANDIDATE_KEYS_SQL + "), natives AS (" + NATIVE_KEYS_SQL
+                  + "), scores AS (" + REPORT_SCORES_SQL + ")" + """,
+listed AS (SELECT stripped_key AS path FROM keys UNION SELECT stripped_key FROM natives),
+l AS (SELECT path, line_no, regexp_replace(line, '\\r$', '') AS line FROM structure_lines),
+ends AS (SELECT path, min(line_no) AS first_end FROM l WHERE starts_with(line, 'ENDMDL') GROUP BY path),
+ca AS (
+  SELECT l.path, l.line_no,
+         TRY_CAST(trim(substr(line, 23, 4)) AS INT) AS residue_no,
+         TRY_CAST(trim(substr(line, 31, 8)) AS DOUBLE) AS x,
+         TRY_CAST(trim(substr(line, 39, 8)) AS DOUBLE) AS y,
+         TRY_CAST(trim(substr(line, 47, 8)) AS DOUBLE) AS z
+  FROM l LEFT JOIN ends USING (path)
+  WHERE starts_with(line, 'ATOM  ') AND trim(substr(line, 13, 4)) = 'CA' AND length(line) >= 54
+    AND (first_end IS NULL OR l.line_no < first_end)),
+res_all AS (
+  SELECT path, residue_no, x, y, z FROM (
+    SELECT *, row_number() OVER (PARTITION BY path, residue_no ORDER BY line_no) AS rn FROM ca
+    WHERE residue_no IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL) WHERE rn = 1),
+res AS (SELECT * FROM res_all WHERE path IN (SELECT path FROM listed)),
+pairs_w AS (
+  SELECT a.path, a.residue_no AS ra, b.residue_no AS rb,
+         greatest(0.0, 25.5 - sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)
+                                   + (a.z - b.z) * (a.z - b.z))) AS w
+  FROM res a JOIN res b USING (path)),
+maps AS (
+  SELECT path, string_split(path, '/')[-1] AS candidate_id,
+         CAST(count(DISTINCT ra) AS INT) AS n, list(w ORDER BY ra, rb) AS contact_map
+  FROM pairs_w GROUP BY path),
+cat_rows AS (
+  SELECT k.stripped_key AS path, k.candidate_id, k.protein_id, k.candidate_source, s.score,
+         false AS is_native
+  FROM keys k JOIN scores s ON k.list_round = s.report_round AND k.candidate_id = s.candidate_id
+  UNION ALL
+  SELECT stripped_key, candidate_id, NULL, candidate_source, score, true FROM natives),
+catalog AS (
+  SELECT r.candidate_id, r.protein_id, r.candidate_source, r.score, m.n, m.contact_map, r.is_native,
+         count(*) OVER (PARTITION BY r.candidate_id) > 1 AS dup_id
+  FROM cat_rows r JOIN maps m USING (path))
+""")
+
+STRUCTURE_SCAN_SQL = STRUCTURE_CTES + """
+SELECT path, string_split(path, '/')[-1] AS candidate_id, residue_no, x, y, z FROM res
+"""
+
+STRUCTURE_REJECTS_SQL = STRUCTURE_CTES + """
+, accepted AS (
+  SELECT DISTINCT stripped_key, 'model' AS kind FROM keys
+  UNION SELECT DISTINCT stripped_key, 'native' FROM natives)
+SELECT stripped_key, kind,
+       CASE WHEN stripped_key IN (SELECT path FROM structure_lines) THEN 'no_ca' ELSE 'no_file' END
+FROM accepted WHERE stripped_key NOT IN (SELECT path FROM res)
+"""
+
+BUILD_CANDIDATE_CATALOG_SQL = STRUCTURE_CTES + """
+SELECT * FROM catalog
+"""
+
+DUPLICATE_CANDIDATE_IDS_SQL = STRUCTURE_CTES + """
+SELECT candidate_id, count(*) AS rows, count(DISTINCT score) AS distinct_scores,
+       list_sort(list(DISTINCT candidate_source)) AS sources
+FROM catalog GROUP BY candidate_id HAVING count(*) > 1
+"""
+
+UNMATCHED_MODELS_AND_REPORTS_SQL = PAIRS_SQL + """
+SELECT DISTINCT 'model' AS side, list_round AS round, candidate_id, stripped_key AS detail FROM keys k
+WHERE NOT EXISTS (SELECT 1 FROM scores s WHERE s.report_round = k.list_round AND s.candidate_id = k.candidate_id)
+UNION ALL
+SELECT DISTINCT 'report', report_round, candidate_id, path FROM scores s
+WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE s.report_round = k.list_round AND s.candidate_id = k.candidate_id)
+"""
+
+CATALOG_RECONCILIATION_SQL = STRUCTURE_CTES + """
+, paired AS (
+  SELECT k.list_round AS round, k.stripped_key FROM keys k
+  JOIN scores s ON k.list_round = s.report_round AND k.candidate_id = s.candidate_id),
+rounds AS (
+  SELECT list_round AS round FROM model_keys
+  UNION SELECT string_split(path, '/')[2] FROM gdt_reports WHERE string_split(path, '/')[2] IS NOT NULL)
+SELECT r.round,
+  (SELECT count(*) FROM model_keys m WHERE m.list_round = r.round) AS manifest_lines,
+  (SELECT count(*) FROM keys k WHERE k.list_round = r.round) AS accepted_keys,
+  (SELECT count(*) FROM gdt_reports g WHERE string_split(g.path, '/')[2] = r.round) AS report_records,
+  (SELECT count(*) FROM scores s WHERE s.report_round = r.round) AS scored_reports,
+  (SELECT count(*) FROM paired p WHERE p.round = r.round) AS paired_rows,
+  (SELECT count(*) FROM paired p WHERE p.round = r.round AND p.stripped_key IN (SELECT path FROM maps))
+    AS catalog_rows,
+  (SELECT count(*) FROM keys k WHERE k.list_round = r.round AND NOT EXISTS (
+     SELECT 1 FROM scores s WHERE s.report_round = k.list_round AND s.candidate_id = k.candidate_id))
+    AS unreported_keys,
+  (SELECT count(*) FROM scores s WHERE s.report_round = r.round AND NOT EXISTS (
+     SELECT 1 FROM keys k WHERE s.report_round = k.list_round AND s.candidate_id = k.candidate_id))
+    AS unlisted_reports
+FROM rounds r
+"""

@@ -20,7 +20,9 @@ from foldgrade.functions import codec
 from foldgrade.operators import catalog as cat
 from foldgrade.operators import maps as M
 from foldgrade.operators.labels import quality_label, split_of
+from foldgrade.plans import catalog as catalog_sql
 from foldgrade.plans import common
+from foldgrade.plans import labels as labels_sql
 from foldgrade.session import checkpoint_dir
 from foldgrade.sources import images as I
 
@@ -68,8 +70,7 @@ def export_images(spark: SparkSession, tables_dir: str, root: str) -> None:
                .agg(F.min("path").alias("path")))
     residues = common.residues(spark, tables_dir).where(F.size("residues") > 0)
     images = (winners.join(residues, "path")
-              .transform(M.with_contact_map)
-              .transform(M.with_pixels))
+              .transform(lambda df: M.with_contact_map(df, with_pixels=True)))
     folder = F.concat(F.lit("split="), F.col("split"), F.lit("/label="), F.col("label").cast("string"))
     I.write_pngs(images, root, folder=folder, name=F.col("candidate_id"))
 
@@ -118,3 +119,16 @@ def export_training_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 def image_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported image tree read back into a table."""
     return exported_files(spark, tables_dir)
+
+
+# Reference SQL (DuckDB): catalog rows that get no image, with the first reason that applies.
+IMAGE_EXPORT_REJECTS_SQL = catalog_sql.STRUCTURE_CTES + """
+, r AS (
+  SELECT candidate_id, is_native, score,
+    CASE WHEN """ + labels_sql.SPLIT_SQL + """ IS NULL THEN 'no_split'
+         WHEN """ + labels_sql.LABEL_SQL + """ IS NULL THEN 'no_label'
+         WHEN candidate_id = '' OR candidate_id IN ('.', '..') OR contains(candidate_id, '/')
+              OR contains(candidate_id, '\\') THEN 'bad_id' END AS reason
+  FROM catalog)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

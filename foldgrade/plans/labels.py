@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldgrade.operators import labels as L
+from foldgrade.plans import catalog as catalog_sql
 from foldgrade.plans import common
 
 
@@ -59,3 +60,47 @@ def score_histogram_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate GDT_TS quartiles per source, without a full sort."""
     return L.score_quantiles(_models(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for splits, labels and score summaries over the catalog.
+SPLIT_SQL = ("CASE WHEN candidate_id LIKE 'T038' OR candidate_id LIKE 'T039%' OR candidate_id LIKE 'T040%' "
+              "OR candidate_id LIKE 'T041%' OR candidate_id LIKE 'T042%' OR candidate_id LIKE 'T043%' "
+              "OR candidate_id LIKE 'T044%' OR candidate_id LIKE 'T046%' OR candidate_id LIKE 'T047%' "
+              "OR candidate_id LIKE 'T048%' OR candidate_id LIKE 'T049%' OR candidate_id LIKE 'T050%' "
+              "OR candidate_id LIKE 'T051%' OR candidate_id LIKE 'T055%' OR candidate_id LIKE 'T056%' "
+              "OR candidate_id LIKE 'T057%' OR candidate_id LIKE 'T058%' THEN 'train' "
+              "WHEN candidate_id LIKE 'T095%' THEN 'test' END")
+LABEL_SQL = ("CAST(CASE WHEN isnan(score) THEN NULL "
+              "WHEN score > -0.1 AND score <= 25 THEN 4 WHEN score > 25 AND score <= 50 THEN 3 "
+              "WHEN score > 50 AND score <= 75 THEN 2 WHEN score > 75 AND score <= 100 THEN 1 END AS INT)")
+
+TARGET_SPLIT_SQL = catalog_sql.STRUCTURE_CTES + f"""
+SELECT DISTINCT candidate_id, is_native, {SPLIT_SQL} AS split FROM catalog
+"""
+
+QUALITY_BUCKET_SQL = catalog_sql.STRUCTURE_CTES + f"""
+SELECT candidate_id, is_native, score, {LABEL_SQL} AS label FROM catalog
+"""
+
+QUALITY_BUCKET_HIGHER_IS_BETTER_SQL = catalog_sql.STRUCTURE_CTES + f"""
+SELECT candidate_id, is_native, score, CAST(5 - {LABEL_SQL} AS INT) AS label FROM catalog
+"""
+
+LABEL_BALANCE_SQL = catalog_sql.STRUCTURE_CTES + f"""
+, labelled AS (SELECT candidate_id, is_native, {SPLIT_SQL} AS split, {LABEL_SQL} AS label FROM catalog)
+SELECT split, label, count(*) AS rows, count(DISTINCT candidate_id) AS candidates,
+       CAST(sum(CAST(is_native AS INT)) AS BIGINT) AS natives
+FROM labelled WHERE split IS NOT NULL AND label IS NOT NULL GROUP BY split, label
+"""
+
+SCORE_HISTOGRAM_CASP8_SQL = catalog_sql.STRUCTURE_CTES + """
+SELECT round_even(score, 0) AS score, count(*) AS count FROM catalog
+WHERE NOT is_native AND candidate_source = 'casp8' AND score IS NOT NULL AND NOT isnan(score)
+GROUP BY round_even(score, 0)
+"""
+
+SCORE_HISTOGRAM_BY_ROUND_SQL = catalog_sql.STRUCTURE_CTES + """
+SELECT candidate_source, round_even(score, 0) AS score, count(*) AS count FROM catalog
+WHERE NOT is_native AND score IS NOT NULL AND NOT isnan(score)
+GROUP BY candidate_source, round_even(score, 0)
+"""

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldgrade.functions import codec
-from foldgrade.operators import maps as M
 from foldgrade.operators import metrics as MT
 from foldgrade.operators import model as ML
 from foldgrade.plans import images
@@ -119,7 +118,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classifier_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted class of every listed structure's gray image, reported or not."""
     model = load_model(spark, tables_dir)
-    maps = contact_maps(spark, tables_dir).transform(M.with_pixels).select("path", "candidate_id", "n", "pixels")
+    maps = contact_maps(spark, tables_dir, with_pixels=True).select("path", "candidate_id", "n", "pixels")
     return ML.predict(model, maps).select("path", "candidate_id",
                                           F.col("prediction").cast("int").alias("prediction"))
 
