@@ -6,11 +6,13 @@ and coordinates, and lies before the file's first ``ENDMDL``.  Per residue the
 counted line with the smallest line number wins, so alternate location A
 beats B.
 
-Plan: (1) keep only candidate CA lines and ENDMDL lines, projected to a few
-columns; (2) reduce to one row per (path, residue_no) with a partial
-(map-side) aggregation; (3) gather each path's residues into one sorted
-array.  Step (3) groups at most one row per residue number, so no group grows
-with the number of lines in a file or a target.
+Plan: keep only ``ATOM`` lines named ``CA`` and ``ENDMDL`` lines (cheap
+prefix and column tests), parse the fixed columns once in a projection, and gather each file's
+valid C-alpha atoms with one hash aggregation (partial aggregation runs
+map-side).  The first ``ENDMDL``, the order by residue number and the
+smallest-line rule are applied inside each file's array, so the lines are
+shuffled once.  A group holds one file's C-alpha lines, bounded by the size
+of that file, never by a target or a round.
 """
 
 from __future__ import annotations
@@ -24,22 +26,23 @@ MIN_ATOM_LINE = 54
 
 
 def _atom_rows(lines: DataFrame) -> DataFrame:
-    line = pdb.drop_cr(F.col("line"))
-    df = lines.select("path", "line_no", line.alias("line"))
-    df = df.where(pdb.is_atom(F.col("line")) | F.col("line").startswith("ENDMDL"))
-    is_end = F.col("line").startswith("ENDMDL")
-    is_ca = (pdb.is_atom(F.col("line")) & (pdb.atom_name(F.col("line")) == "CA")
-             & (F.length("line") >= MIN_ATOM_LINE))
-    df = df.select(
-        "path", "line_no", is_end.alias("is_end"),
-        F.when(is_ca, pdb.residue_no(F.col("line"))).alias("residue_no"),
-        F.when(is_ca, pdb.coordinate(F.col("line"), "x")).alias("x"),
-        F.when(is_ca, pdb.coordinate(F.col("line"), "y")).alias("y"),
-        F.when(is_ca, pdb.coordinate(F.col("line"), "z")).alias("z"),
+    line = F.col("line")
+    ca_record = line.startswith("ATOM  ") & (pdb.atom_name(line) == "CA")
+    df = lines.select("path", "line_no", "line").where(ca_record | line.startswith("ENDMDL"))
+    has_cr = line.endswith("\r")
+    length = F.length(line) - F.when(has_cr, 1).otherwise(0)
+    body = F.when(has_cr, F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
+    df = df.select("path", "line_no", body.alias("line"), length.alias("length"))
+    is_ca = pdb.is_atom(F.col("line")) & (pdb.atom_name(F.col("line")) == "CA") & (F.col("length") >= MIN_ATOM_LINE)
+    return df.select(
+        "path", "line_no",
+        F.col("line").startswith("ENDMDL").alias("is_end"),
+        is_ca.alias("is_ca"),
+        pdb.residue_no(F.col("line")).alias("residue_no"),
+        pdb.coordinate(F.col("line"), "x").alias("x"),
+        pdb.coordinate(F.col("line"), "y").alias("y"),
+        pdb.coordinate(F.col("line"), "z").alias("z"),
     )
-    counted = (F.col("residue_no").isNotNull() & F.col("x").isNotNull()
-               & F.col("y").isNotNull() & F.col("z").isNotNull())
-    return df.where(F.col("is_end") | counted)
 
 
 def residue_arrays(lines: DataFrame) -> DataFrame:
@@ -50,21 +53,24 @@ def residue_arrays(lines: DataFrame) -> DataFrame:
     through a separate existence check).
     """
     atoms = _atom_rows(lines)
-    per_residue = (atoms.groupBy("path", "is_end", "residue_no")
-                   .agg(F.min_by(F.struct("line_no", "x", "y", "z"), F.col("line_no")).alias("a")))
-    atom = F.struct(F.col("residue_no"), F.col("a.line_no").alias("line_no"),
-                    F.col("a.x").alias("x"), F.col("a.y").alias("y"), F.col("a.z").alias("z"))
-    per_path = per_residue.groupBy("path").agg(
-        F.min(F.when(F.col("is_end"), F.col("a.line_no"))).alias("first_endmdl"),
-        F.collect_list(F.when(~F.col("is_end"), atom)).alias("atoms"),
+    counted = (F.col("is_ca") & F.col("residue_no").isNotNull() & F.col("x").isNotNull()
+               & F.col("y").isNotNull() & F.col("z").isNotNull())
+    atom = F.struct("residue_no", "line_no", "x", "y", "z")
+    per_path = atoms.groupBy("path").agg(
+        F.min(F.when(F.col("is_end"), F.col("line_no"))).alias("first_endmdl"),
+        F.collect_list(F.when(counted, atom)).alias("atoms"),
     )
     first_model = F.filter(
         "atoms", lambda a: F.col("first_endmdl").isNull() | (a["line_no"] < F.col("first_endmdl")))
+    # Sorted by (residue_no, line_no): the first entry of each residue is its smallest line.
+    ordered = per_path.select("path", F.array_sort(first_model).alias("ordered"))
+    firsts = F.filter("ordered", lambda a, i: (i == 0) | (
+        F.element_at(F.col("ordered"), i)["residue_no"] != a["residue_no"]))
     residues = F.transform(
-        F.array_sort(first_model),
+        firsts,
         lambda a: F.struct(a["residue_no"].alias("residue_no"), a["x"].alias("x"),
                            a["y"].alias("y"), a["z"].alias("z")))
-    return per_path.select("path", residues.alias("residues"))
+    return ordered.select("path", residues.alias("residues"))
 
 
 def candidate_id_of(path_col):
