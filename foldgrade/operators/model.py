@@ -1,7 +1,8 @@
 """The four-class quality classifier as an MLlib pipeline.
 
-Stages: grid mean pooling of the gray image (a SQL statement, so the feature
-rule and its grid size are saved with the model), vector assembly,
+Stages: grid mean pooling of the gray image plus the mean and spread of its
+first off-diagonal bands (a SQL statement, so the feature rule and its
+settings are saved with the model), vector assembly,
 multinomial elastic-net logistic regression on ``label - 1``, and a final
 statement that shifts the class index back to the real label 1..4.  A loaded
 model therefore needs nothing but image rows with ``pixels`` and ``n``.
@@ -24,17 +25,37 @@ ELASTIC_NET_PARAM = 0.3
 GRID = 8
 
 
-def feature_names(g: int = GRID) -> list[str]:
-    return [f"pool_{i}" for i in range(g * g)]
+# Off-diagonals whose pixel statistics join the pooled grid: band k holds the
+# weights of residues k apart, which coordinate errors disturb first.
+BANDS = 6
+
+
+def feature_names(g: int = GRID, bands: int = BANDS) -> list[str]:
+    pooled = [f"pool_{i}" for i in range(g * g)]
+    banded = [f"band_{k}_{stat}" for k in range(1, bands + 1) for stat in ("mean", "std")]
+    return pooled + banded
+
+
+def band_sql(pixels: str, side: str, k: int) -> tuple[str, str]:
+    """SQL for the mean and standard deviation (over 255) of the k-th off-diagonal."""
+    band = (f"IF({side} > {k}, transform(sequence(0, {side} - {k + 1}), "
+            f"i -> element_at({pixels}, i * {side} + i + {k + 1})), array())")
+    count = f"greatest(size({band}), 1)"
+    mean = f"(aggregate({band}, 0D, (s, v) -> s + v) / {count} / 255D)"
+    square = f"(aggregate({band}, 0D, (s, v) -> s + v * v) / {count} / 65025D)"
+    return mean, f"sqrt(greatest({square} - {mean} * {mean}, 0D))"
 
 
 def classifier_pipeline(g: int = GRID, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
-                        elastic_net_param: float = ELASTIC_NET_PARAM) -> Pipeline:
+                        elastic_net_param: float = ELASTIC_NET_PARAM, bands: int = BANDS) -> Pipeline:
     pooled = pooled_features_sql("pixels", "n", g)
-    cells = ", ".join(f"pooled[{i}] AS {name}" for i, name in enumerate(feature_names(g)))
+    cells = [f"pooled[{i}] AS pool_{i}" for i in range(g * g)]
+    for k in range(1, bands + 1):
+        mean, std = band_sql("pixels", "n", k)
+        cells += [f"{mean} AS band_{k}_mean", f"{std} AS band_{k}_std"]
     pool = SQLTransformer(statement=(
-        f"SELECT *, {cells} FROM (SELECT *, {pooled} AS pooled FROM __THIS__)"))
-    assemble = VectorAssembler(inputCols=feature_names(g), outputCol="features")
+        f"SELECT *, {', '.join(cells)} FROM (SELECT *, {pooled} AS pooled FROM __THIS__)"))
+    assemble = VectorAssembler(inputCols=feature_names(g, bands), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label_index",
                             predictionCol="class_index", probabilityCol="probability",
                             rawPredictionCol="raw_prediction", family="multinomial",
