@@ -126,10 +126,11 @@ def contact_maps_arrow(df: DataFrame, residues: str = "residues", cutoff: float
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def unpack_float64(blobs: pa.Array) -> pa.Array:
-    """Little-endian float64 bytes -> array<double>; callers check the length first."""
+    """Little-endian float64 bytes -> array<double>; NULL for a length that is no whole value count."""
     out = []
     for b in blobs.to_pylist():
-        out.append(None if b is None else np.frombuffer(b, dtype="<f8"))
+        ok = b is not None and len(b) % 8 == 0
+        out.append(np.frombuffer(b, dtype="<f8") if ok else None)
     return pa.array(out, type=pa.list_(pa.float64()))
 
 
