@@ -48,9 +48,9 @@ def _atom_rows(lines: DataFrame) -> DataFrame:
 def residue_arrays(lines: DataFrame) -> DataFrame:
     """One row per path with ``residues``: first-model CA atoms sorted by residue_no.
 
-    Paths whose lines hold no counted atom get an empty array (and are kept,
-    so callers can tell a file without C-alpha atoms from a missing file only
-    through a separate existence check).
+    A file with no C-alpha or ENDMDL line has no row; a file whose C-alpha
+    lines are all refused has an empty array.  Callers that must tell such a
+    file from a missing one check the file's existence separately.
     """
     atoms = _atom_rows(lines)
     counted = (F.col("is_ca") & F.col("residue_no").isNotNull() & F.col("x").isNotNull()
