@@ -181,7 +181,7 @@ def build_candidate_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_candidate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate ids on more than one catalog row."""
-    return cat.duplicate_ids(common.catalog(spark, tables_dir).drop("contact_map"))
+    return cat.duplicate_ids(common.narrow_catalog(spark, tables_dir))
 
 
 def unmatched_models_and_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,3 +55,15 @@ def pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = cat.catalog_rows(pairs(spark, tables_dir), native_keys(spark, tables_dir))
     return cat.build_catalog(rows, residues(spark, tables_dir))
+
+
+def narrow_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog rows without maps: every column but contact_map, with n = residue count.
+
+    Score, label and id jobs start here so that no map is ever computed for them.
+    """
+    rows = cat.catalog_rows(pairs(spark, tables_dir), native_keys(spark, tables_dir))
+    usable = residues(spark, tables_dir).where(F.size("residues") > 0)
+    sides = usable.select("path", F.size("residues").cast("int").alias("n"))
+    return (cat.flag_duplicates(rows, usable).join(sides, "path")
+            .select("candidate_id", "protein_id", "candidate_source", "score", "n", "is_native", "dup_id"))

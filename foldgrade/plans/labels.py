@@ -11,9 +11,8 @@ from foldgrade.plans import common
 
 
 def narrow_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog rows without their maps (Catalyst prunes the map computation)."""
-    return common.catalog(spark, tables_dir).select(
-        "candidate_id", "protein_id", "candidate_source", "score", "n", "is_native", "dup_id")
+    """Catalog rows without their maps; no map is computed."""
+    return common.narrow_catalog(spark, tables_dir)
 
 
 def target_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def lookup_candidates_by_target(spark: SparkSession, tables_dir: str,
 
 def candidate_lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (test-split target, class 1..4) lookup answered in one join."""
-    models = common.catalog(spark, tables_dir).where(~F.col("is_native"))
+    models = common.narrow_catalog(spark, tables_dir).where(~F.col("is_native"))
     targets = (models.where(split_of(F.col("candidate_id")) == "test")
                .select(F.col("protein_id").alias("target")).distinct())
     requests = targets.select("target", F.explode(F.sequence(F.lit(1), F.lit(4))).alias("class"))
