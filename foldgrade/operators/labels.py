@@ -8,7 +8,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Training and test target patterns of the original image export, as written:
+# Training and test target patterns of the image export:
 # LIKE patterns, case-sensitive; 'T038' has no wildcard and matches only itself,
 # and T045 and T052 to T054 belong to neither split.
 TRAIN_PATTERNS = (
@@ -19,7 +19,7 @@ TRAIN_PATTERNS = (
 TEST_PATTERNS = ("T095%",)
 
 # Quality labels by GDT_TS interval, open on the left and closed on the right,
-# as the original export filed them: the lowest scores get label 4.
+# inverted: the lowest scores get label 4.
 QUALITY_EDGES = ((-0.1, 25.0, 4), (25.0, 50.0, 3), (50.0, 75.0, 2), (75.0, 100.0, 1))
 
 

@@ -99,7 +99,7 @@ def with_parsed_text(df: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``n``, ``matrix`` and ``reason`` for text of n lines of n numbers.
 
     The last character is dropped first (the tool ends with a newline; when it
-    does not, its last digit is lost, as the original reader did).
+    does not, its last digit is lost).
     """
     parts = _text_parts(F.col(text))
     df = df.withColumns({"_body": parts["body"], "_rows": parts["rows"]})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from foldgrade.operators.maps import pooled_features_sql
 
-# Training settings of the original classifier.
+# Training settings of the quality classifier: iterations, regularization, mixing.
 MAX_ITER = 20
 REG_PARAM = 0.05
 ELASTIC_NET_PARAM = 0.3

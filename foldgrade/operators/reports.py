@@ -1,6 +1,6 @@
 """GDT report parsing: candidate id from the file name, GDT_TS from the summary.
 
-The score is read the way the original report reader did: find the first
+The score is read from a fixed window: find the first
 ``SUMMARY(GDT)``, take a 75-character window from there (a short line lets the
 window reach into the next one), split it into non-whitespace runs and read
 the third run from the end.  Records that give no score are quarantined.

@@ -13,7 +13,7 @@ from foldgrade.operators import structures as S
 from foldgrade.plans import common
 from foldgrade.sources.tables import read_table
 
-# Reference SQL (DuckDB) for the key parsers: strip, split, count segments.
+# DuckDB SQL stating the expected result of the key parsers: strip, split, count segments.
 KEY_PARTS_SQL = """
 WITH m AS (
   SELECT list_round, key, trim(key, ' ' || chr(9) || chr(13) || chr(10)) AS stripped_key
@@ -44,7 +44,7 @@ SELECT 'native_keys', NULL, key, CASE WHEN len(parts) <> 4 THEN 'segments' ELSE
 FROM np WHERE len(parts) <> 4 OR parts[4] = ''
 """
 
-# Reference SQL (DuckDB) for report fields and the 75-character summary window.
+# DuckDB SQL stating the expected report fields and the 75-character summary window.
 REPORT_FIELDS_SQL = """
 WITH f AS (
   SELECT path, body, modified,
@@ -251,7 +251,7 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-# Reference SQL (DuckDB) for structures and the catalog, written the direct way:
+# DuckDB SQL stating the expected structures and catalog, written the direct way:
 # window dedup of C-alpha lines and a residue self-join for the maps.
 STRUCTURE_CTES = ("WITH keys AS (" + CANDIDATE_KEYS_SQL + "), natives AS (" + NATIVE_KEYS_SQL
                   + "), scores AS (" + REPORT_SCORES_SQL + ")" + """,

@@ -121,7 +121,7 @@ def image_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exported_files(spark, tables_dir)
 
 
-# Reference SQL (DuckDB): catalog rows that get no image, with the first reason that applies.
+# DuckDB SQL stating the expected result: catalog rows that get no image, with the first reason that applies.
 IMAGE_EXPORT_REJECTS_SQL = catalog_sql.STRUCTURE_CTES + """
 , r AS (
   SELECT candidate_id, is_native, score,

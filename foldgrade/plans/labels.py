@@ -28,7 +28,7 @@ def _labelled(spark: SparkSession, tables_dir: str, higher_is_better: bool) -> D
 
 
 def quality_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original four quality labels: lower GDT_TS gets a higher label."""
+    """The four quality labels, inverted: lower GDT_TS gets a higher label."""
     return _labelled(spark, tables_dir, higher_is_better=False)
 
 
@@ -61,7 +61,7 @@ def score_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.score_quantiles(_models(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for splits, labels and score summaries over the catalog.
+# DuckDB SQL stating the expected splits, labels and score summaries over the catalog.
 SPLIT_SQL = ("CASE WHEN candidate_id LIKE 'T038' OR candidate_id LIKE 'T039%' OR candidate_id LIKE 'T040%' "
               "OR candidate_id LIKE 'T041%' OR candidate_id LIKE 'T042%' OR candidate_id LIKE 'T043%' "
               "OR candidate_id LIKE 'T044%' OR candidate_id LIKE 'T046%' OR candidate_id LIKE 'T047%' "

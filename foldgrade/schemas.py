@@ -52,7 +52,7 @@ CATALOG = T.StructType([
     T.StructField("dup_id", T.BooleanType()),
 ])
 
-# The relational layout of the original candidates table.
+# The relational layout of the candidates table (maps as packed bytes).
 LEGACY_CANDIDATES = T.StructType([
     T.StructField("candidate_id", T.StringType()),
     T.StructField("protein_id", T.StringType()),

@@ -1,4 +1,4 @@
-"""Each query with reference SQL agrees with DuckDB on the fixture tables."""
+"""Each query with DuckDB SQL stating its result agrees with DuckDB on the test tables."""
 
 import pytest
 
