@@ -302,7 +302,7 @@ STRUCTURE_REJECTS_SQL = STRUCTURE_CTES + """
   SELECT DISTINCT stripped_key, 'model' AS kind FROM keys
   UNION SELECT DISTINCT stripped_key, 'native' FROM natives)
 SELECT stripped_key, kind,
-       CASE WHEN stripped_key IN (SELECT path FROM structure_lines) THEN 'no_ca' ELSE 'no_file' END
+       CASE WHEN stripped_key IN (SELECT path FROM structure_lines) THEN 'no_ca' ELSE 'no_file' END AS reason
 FROM accepted WHERE stripped_key NOT IN (SELECT path FROM res)
 """
 
@@ -347,3 +347,4 @@ SELECT r.round,
     AS unlisted_reports
 FROM rounds r
 """
+

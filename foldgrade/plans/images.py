@@ -132,3 +132,20 @@ IMAGE_EXPORT_REJECTS_SQL = catalog_sql.STRUCTURE_CTES + """
   FROM catalog)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+EXPORT_TRAINING_IMAGES_SQL = catalog_sql.STRUCTURE_CTES + """
+, labelled AS (
+  SELECT r.path, r.candidate_id, """ + labels_sql.SPLIT_SQL + """ AS split, """ + labels_sql.LABEL_SQL + """ AS label
+  FROM cat_rows r WHERE r.path IN (SELECT path FROM maps)),
+exported AS (
+  SELECT split, label, candidate_id, min(path) AS path FROM labelled
+  WHERE split IS NOT NULL AND label IS NOT NULL AND candidate_id <> '' AND candidate_id NOT IN ('.', '..')
+    AND NOT contains(candidate_id, '/') AND NOT contains(candidate_id, '\\')
+  GROUP BY split, label, candidate_id),
+sums AS (
+  SELECT path, CAST(sum(CASE WHEN isnan(CAST(w * 10 AS FLOAT)) THEN 0 ELSE CAST(floor(least(CAST(255 AS FLOAT),
+         greatest(CAST(0 AS FLOAT), CAST(w * 10 AS FLOAT)))) AS INT) END) AS BIGINT) AS pixel_sum
+  FROM pairs_w GROUP BY path)
+SELECT e.split, e.label, e.candidate_id, m.n AS height, m.n AS width, s.pixel_sum
+FROM exported e JOIN maps m USING (path) JOIN sums s USING (path)
+"""

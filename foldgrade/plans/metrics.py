@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from foldgrade.operators import lookup as LK
 from foldgrade.operators import metrics as MT
 from foldgrade.operators.labels import split_of
+from foldgrade.plans import catalog as catalog_sql
 from foldgrade.plans import common, images
+from foldgrade.plans import labels as labels_sql
 
 
 def stand_in_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,3 +66,46 @@ def candidate_lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select(F.col("protein_id").alias("target")).distinct())
     requests = targets.select("target", F.explode(F.sequence(F.lit(1), F.lit(4))).alias("class"))
     return LK.lookup_batch(stored_predictions(spark, tables_dir), requests)
+
+
+# DuckDB SQL stating the expected results: the exported test files are the
+# catalog rows with a split, a label and a usable name, one per (split, label, id).
+EXPORTED_CTES = catalog_sql.STRUCTURE_CTES + """
+, labelled AS (
+  SELECT r.path, r.candidate_id, """ + labels_sql.SPLIT_SQL + """ AS split, """ + labels_sql.LABEL_SQL + """ AS label
+  FROM cat_rows r WHERE r.path IN (SELECT path FROM maps)),
+exported AS (
+  SELECT split, label, candidate_id, min(path) AS path FROM labelled
+  WHERE split IS NOT NULL AND label IS NOT NULL AND candidate_id <> '' AND candidate_id NOT IN ('.', '..')
+    AND NOT contains(candidate_id, '/') AND NOT contains(candidate_id, '\\')
+  GROUP BY split, label, candidate_id),
+stand_in AS (
+  SELECT candidate_id, label,
+         CAST(CASE WHEN ends_with(candidate_id, '_5') THEN label % 4 + 1 ELSE label END AS INT) AS prediction
+  FROM exported WHERE split = 'test')
+"""
+
+CONFUSION_COUNTS_SQL = EXPORTED_CTES + """
+SELECT label, prediction, count(*) AS count FROM stand_in GROUP BY label, prediction
+"""
+
+HOLDOUT_ACCURACY_SQL = EXPORTED_CTES + """
+SELECT count(*) AS rows, CAST(coalesce(sum(CAST(prediction = label AS INT)), 0) AS BIGINT) AS correct,
+       CASE WHEN count(*) > 0 THEN sum(CAST(prediction = label AS INT)) / count(*) END AS accuracy
+FROM stand_in
+"""
+
+LOOKUP_CANDIDATES_BY_TARGET_SQL = EXPORTED_CTES + """
+SELECT candidate_id, label AS prediction, label FROM exported
+WHERE split = 'test' AND starts_with(lower(candidate_id), lower('T0955')) AND label = 4
+"""
+
+CANDIDATE_LOOKUP_BATCH_SQL = EXPORTED_CTES + """
+, targets AS (
+  SELECT DISTINCT protein_id AS target FROM catalog
+  WHERE NOT is_native AND """ + labels_sql.SPLIT_SQL + """ = 'test'),
+requests AS (SELECT target, c AS class FROM targets, range(1, 5) t(c))
+SELECT q.target, CAST(q.class AS INT) AS class, e.candidate_id, e.label
+FROM requests q JOIN exported e
+  ON e.split = 'test' AND starts_with(lower(e.candidate_id), lower(q.target)) AND e.label = q.class
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from foldgrade.plans import catalog, images, labels, maps
+from foldgrade.plans import catalog, images, labels, maps, metrics
 from tests.helpers import assert_same_rows, duck, rows_of
 
 CASES = [
@@ -44,6 +44,12 @@ CATALOG_CASES = [
     (labels.score_histogram_casp8, labels.SCORE_HISTOGRAM_CASP8_SQL),
     (labels.score_histogram_by_round, labels.SCORE_HISTOGRAM_BY_ROUND_SQL),
     (images.image_export_rejects, images.IMAGE_EXPORT_REJECTS_SQL),
+    (images.export_training_images, images.EXPORT_TRAINING_IMAGES_SQL),
+    (metrics.confusion_counts, metrics.CONFUSION_COUNTS_SQL),
+    (metrics.holdout_accuracy, metrics.HOLDOUT_ACCURACY_SQL),
+    (metrics.lookup_candidates_by_target, metrics.LOOKUP_CANDIDATES_BY_TARGET_SQL),
+    (metrics.candidate_lookup_batch, metrics.CANDIDATE_LOOKUP_BATCH_SQL),
+    (catalog.reject_reason_counts, maps.REJECT_REASON_COUNTS_SQL),
 ]
 
 
