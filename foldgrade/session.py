@@ -8,11 +8,10 @@ an error, because a machine-local folder is not visible to every executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -34,21 +33,36 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local one only if unset."""
+    """The shared checkpoint folder; a local session that has none gets a fresh one."""
     current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="foldgrade-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="foldgrade-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def delete_on_exit(spark: SparkSession, folder: str) -> None:
+    """Have the session's file system remove a folder this run made when the application ends."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "work", f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new, unique folder under the shared checkpoint folder, removed when the application ends."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/work/{name}-{uuid.uuid4().hex[:12]}"
+    delete_on_exit(spark, folder)
+    return folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame to the shared work folder and read it back.
+
+    The table cuts the lineage and survives lost executors; it is removed when the application ends."""
+    spark = df.sparkSession
+    folder = f"{work_dir(spark, name)}/table"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
