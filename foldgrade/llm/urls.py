@@ -45,11 +45,11 @@ RULES = [
 ]
 
 
-def with_host_and_path(pages: DataFrame) -> DataFrame:
-    """page_id, host (A-Z lower-cased) and path; both empty for a null url or one without `://`."""
+def with_host_and_path(pages: DataFrame, *more: str) -> DataFrame:
+    """page_id, host (A-Z lower-cased), path and `more` columns; host and path are empty without a `://`."""
     url = F.coalesce(F.col("url"), F.lit(""))
     host = F.translate(F.regexp_extract(url, URL_PARTS, 1), string.ascii_uppercase, string.ascii_lowercase)
-    return pages.select("page_id", host.alias("host"), F.regexp_extract(url, URL_PARTS, 2).alias("path"))
+    return pages.select("page_id", host.alias("host"), F.regexp_extract(url, URL_PARTS, 2).alias("path"), *more)
 
 
 def by_longest_rule(rules: list[Rule], field: str) -> Column:
