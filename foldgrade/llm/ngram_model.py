@@ -14,21 +14,17 @@ documents are scored.  They grow with the corpus; the driver sees only names.
 
 from __future__ import annotations
 
-import json
-import tempfile
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldgrade.llm.documents import id_remainder, table
 from foldgrade.llm.elias_fano import EliasFano
+from foldgrade.llm.mapped_files import mapped, mapped_sequence, save, sequence_arrays
 from foldgrade.llm.words import Words, slices, split_words
 from foldgrade.session import work_dir
 
@@ -42,49 +38,6 @@ FILES = "shard long, path string, n long, tokens long"
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def save(folder: str, arrays: dict[str, np.ndarray]) -> str:
-    """Write arrays to a new file in the shared folder: a line that describes them, then their bytes, aligned."""
-    parts, places, at = [], {}, 0
-    for name, array in arrays.items():
-        places[name] = (array.dtype.str, len(array), at)
-        parts.append(array.tobytes() + bytes(-array.nbytes % 8))
-        at += len(parts[-1])
-    head = json.dumps(places).encode()
-    head += b" " * (-(len(head) + 1) % 8) + b"\n"
-    files, path = fs.FileSystem.from_uri(folder)
-    name = f"{uuid.uuid4().hex}.trie"
-    with files.open_output_stream(f"{path}/{name}") as out:
-        out.write(head)
-        for part in parts:
-            out.write(part)
-    return f"{folder}/{name}"
-
-
-@cache
-def mapped(path: str) -> dict[str, np.ndarray]:
-    """The arrays of a file, mapped into memory; a file of a remote store is copied to an unnamed local file first."""
-    files, name = fs.FileSystem.from_uri(path)
-    if isinstance(files, fs.LocalFileSystem):
-        data = np.memmap(name, np.uint8, "r")
-    else:
-        with tempfile.TemporaryFile() as local, files.open_input_stream(name) as source:
-            while block := source.read(1 << 24):
-                local.write(block)
-            local.flush()
-            data = np.memmap(local, np.uint8, "r")
-    head = data[:1 << 16].tobytes().split(b"\n", 1)[0]
-    return {key: np.frombuffer(data, kind, size, len(head) + 1 + at) for key, (kind, size, at) in json.loads(head).items()}
-
-
-def sequence_arrays(sequence: EliasFano) -> dict[str, np.ndarray]:
-    return {"low": sequence.low, "high": sequence.high, "zeros": sequence.zeros, "shape": np.array([sequence.width, sequence.size])}
-
-
-def mapped_sequence(path: str) -> EliasFano:
-    a = mapped(path)
-    return EliasFano(a["low"], a["high"], a["zeros"], int(a["shape"][0]), int(a["shape"][1]))
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """First level: files of words by the upper bits of their hash, the rank of each file's first word, and totals."""
