@@ -14,7 +14,8 @@ into components while writing one row per member; only then are the pairs left
 between different components compared, and these are few.
 
 A linked pair shares fewer than two coordinates, or too few minimum hashes,
-with a probability below one in a million at a similarity of exactly 0.75.
+with a probability below one in 100,000 at a similarity of exactly 0.75, and far
+less above it.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ from foldgrade.session import stored
 
 SHINGLE_WORDS = 5
 COORDINATES = 32
-HASHES = 96
+HASHES = 192
 LEAST_COORDINATES = 2
-LEAST_HASHES = 48
+LEAST_HASHES = 118
 PIVOT_ROUNDS = 2
 SIGNATURES = "doc_id long, n_shingles long, set_id binary, coordinates array<long>, sketch binary"
 PAIRS = "a long, b long"
@@ -64,7 +65,7 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows[full] = np.arange(len(full))
             if len(full):
                 least = minimum_hashes(shingles, at)
-                triple = least.reshape(len(full), COORDINATES, 3)
+                triple = least[:, :3 * COORDINATES].reshape(len(full), COORDINATES, 3)
                 coordinates = mix(mix(mix(triple[:, :, 0]) + triple[:, :, 1]) + triple[:, :, 2] + np.arange(COORDINATES, dtype=np.uint64))
                 names = np.stack([np.add.reduceat(mix(shingles + np.uint64(k)), at[:-1]) for k in (1, 2)], axis=1)
             else:
