@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foldgrade.llm.documents import table
 from foldgrade.llm.urls import with_host_and_path
+from foldgrade.session import stored
 
 RATIO = 0.1
 LEAST_PAGES = 5
@@ -39,6 +40,7 @@ def without_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int
     least, so that small sites keep their text.  Every row is a page, repeated
     ones too; null lines count as none, and pages without a site form one site."""
     pages = pages.select("page_id", F.coalesce("site", F.lit("")).alias("site"), F.coalesce("lines", F.array().cast("array<string>")).alias("lines"))
+    pages = stored(pages, "page-lines")
     hashes = F.transform("lines", lambda line: F.xxhash64(line))
     found = pages.select("page_id", "site", F.explode(F.array_distinct(hashes)).alias("line"))
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
