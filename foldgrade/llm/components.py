@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldgrade.session import stored
 
 
+def fingerprint(edges: DataFrame) -> Row:
+    """Number and combined hash of distinct links: equal for equal sets of links."""
+    return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "component"))).first()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) of every node in `links` (columns a, b); a component is named by its smallest node.
 
@@ -16,6 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the logarithm of a component's size."""
     edges = stored(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
                    .where("node != component").distinct(), "links")
+    before = fingerprint(edges)
     while True:
         both = edges.union(edges.select("component", "node"))
         least = both.groupBy("node").agg(F.min("component").alias("least"))
@@ -25,6 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(lower, "node")
         after = stored(small.select("node", F.col("least").alias("component"))
                        .union(small.where("component != least").select("component", "least")).distinct(), "links")
-        if after.count() == edges.count() and after.exceptAll(edges).isEmpty():
+        now = fingerprint(after)
+        if now == before:
             return after
-        edges = after
+        edges, before = after, now
