@@ -12,9 +12,9 @@ KEY_STRIP = " \t\r\n"
 WHITESPACE_CLASS = "[ \\t\\r\\n\\x0B\\f]"
 TOKEN_PATTERN = "[^ \\t\\r\\n\\x0B\\f]+"
 
-# A decimal number, optionally signed, with optional exponent; or NaN in any case.
+# A decimal number, optionally signed, with optional exponent; or unsigned NaN in any case.
 DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_PATTERN = "^[+-]?[nN][aA][nN]$"
+NAN_PATTERN = "^[nN][aA][nN]$"
 
 
 def strip_key(c: Column) -> Column:

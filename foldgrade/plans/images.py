@@ -9,9 +9,8 @@ computed right before the write.
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from foldgrade.plans import common
 from foldgrade.plans import labels as labels_sql
 from foldgrade.session import checkpoint_dir
 from foldgrade.sources import images as I
+from foldgrade.sources.tables import tables_version
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +32,9 @@ _EXPORTS: dict[tuple[str, str], str] = {}
 
 
 def artifacts_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A stable folder for artifacts derived from one set of input tables."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
-    return os.path.join(base, "foldgrade", digest, name)
+    """A stable folder for what is derived from the present content of one set of input tables."""
+    base = re.sub("^file:/+", "file:///", checkpoint_dir(spark)).rstrip("/")
+    return f"{base}/foldgrade/{tables_version(spark, tables_dir)}/{name}"
 
 
 def _narrow_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +74,7 @@ def export_images(spark: SparkSession, tables_dir: str, root: str) -> None:
 
 def ensure_export(spark: SparkSession, tables_dir: str) -> str:
     """The export folder of these tables, written once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    key = (spark.sparkContext.applicationId, tables_version(spark, tables_dir))
     if key not in _EXPORTS:
         root = artifacts_dir(spark, tables_dir, "images")
         export_images(spark, tables_dir, root)
@@ -110,7 +107,7 @@ def export_training_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one PNG per (split, label, id) and list the files as read back."""
     root = artifacts_dir(spark, tables_dir, "images")
     export_images(spark, tables_dir, root)
-    _EXPORTS[(spark.sparkContext.applicationId, os.path.abspath(tables_dir))] = root
+    _EXPORTS[(spark.sparkContext.applicationId, tables_version(spark, tables_dir))] = root
     return scan_images(spark, root).select(
         "split", "label", "candidate_id", "height", "width",
         codec.byte_sum(F.col("data")).alias("pixel_sum"))

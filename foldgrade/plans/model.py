@@ -15,6 +15,7 @@ from foldgrade.operators import metrics as MT
 from foldgrade.operators import model as ML
 from foldgrade.plans import images
 from foldgrade.plans.maps import contact_maps
+from foldgrade.sources.tables import tables_version
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ def image_rows(spark: SparkSession, tables_dir: str, split: str) -> DataFrame:
 
 def train(spark: SparkSession, tables_dir: str) -> dict:
     """Fit on the training split, save the pipeline, store its reports."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    key = (spark.sparkContext.applicationId, tables_version(spark, tables_dir))
     if key in _MODELS:
         return _MODELS[key]
     training = image_rows(spark, tables_dir, "train").persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,6 +8,7 @@ an error, because a machine-local folder is not visible to every executor.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -43,19 +44,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def delete_on_exit(spark: SparkSession, folder: str) -> None:
-    """Have the session's file system remove a folder this run made when the application ends."""
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder that the session's file system removes when the application ends; returns its full URI."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files.mkdirs(path)
     files.deleteOnExit(path)
+    return re.sub("^file:/+", "file:///", files.makeQualified(path).toString())
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder, removed when the application ends."""
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/work/{name}-{uuid.uuid4().hex[:12]}"
-    delete_on_exit(spark, folder)
-    return folder
+    return new_folder(spark, f"{checkpoint_dir(spark).rstrip('/')}/work/{name}-{uuid.uuid4().hex[:12]}")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -26,20 +26,20 @@ WRITTEN_SCHEMA = "folder string, name string, bytes long"
 
 def bad_name(name: Column) -> Column:
     return (name.isNull() | (name == "") | (name == ".") | (name == "..")
-            | name.contains("/") | name.contains("\\"))
+            | name.contains("/"))
 
 
 def _writer(root: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        filesystem, base = pafs.FileSystem.from_uri(root.replace("s3a://", "s3://")) if "://" in root else (pafs.LocalFileSystem(), root)
         made: set[str] = set()
         for batch in batches:
             cols = batch.to_pydict()
             out_folder, out_name, out_bytes = [], [], []
             for folder, name, side, pixels in zip(cols["_folder"], cols["_name"], cols["n"], cols["pixels"]):
-                if not name or name in (".", "..") or "/" in name or "\\" in name:
+                if not name or name in (".", "..") or "/" in name:
                     raise ValueError(f"refusing image name {name!r}")
                 target_dir = f"{base}/{folder}" if folder else base
                 if target_dir not in made:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(tables_dir, name))
 
 
-class Inputs:
-    """The five inputs of a load, read lazily from one folder."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.INPUTS:
-            return read_table(self.spark, self.tables_dir, name)
-        raise AttributeError(name)
+def tables_version(spark: SparkSession, tables_dir: str) -> str:
+    """A name for the present content of the input tables: it changes when any of their files does."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    seen = [files.makeQualified(root).toString()]
+    for name in schemas.INPUTS:
+        path = root.suffix(f"/{name}.parquet")
+        found = files.listFiles(path, True) if files.exists(path) else None
+        while found and found.hasNext():
+            file = found.next()
+            seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:16]
