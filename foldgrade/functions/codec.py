@@ -8,9 +8,10 @@ is decided by built-in expressions before or after the UDF.
 
 from __future__ import annotations
 
-import sys
 import struct
+import sys
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from pyspark.sql import types as T
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
+# Map entries computed at a time: 32 MB of doubles.
+MAP_CELLS = 4 << 20
+
 
 def _list_values(arr: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     offsets = arr.offsets.to_numpy()
@@ -102,12 +106,23 @@ def _contact_batch(batch: pa.RecordBatch, keep: list[str], residues: str, cutoff
     return pa.RecordBatch.from_arrays(cols, names=names)
 
 
+def by_map_size(batch: pa.RecordBatch, residues: str, cells: int = MAP_CELLS) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch whose maps have about `cells` entries in all; a larger map is alone."""
+    ends = np.cumsum(np.diff(batch.column(residues).offsets.to_numpy()).astype(np.int64) ** 2)
+    first, base = 0, 0
+    while first < len(batch):
+        last = max(first + 1, int(np.searchsorted(ends, base + cells, "right")))
+        yield batch.slice(first, last - first)
+        first, base = last, int(ends[last - 1])
+
+
 def contact_maps_arrow(df: DataFrame, residues: str = "residues", cutoff: float = 25.5,
                        with_pixels: bool = False, scale: float = 10.0) -> DataFrame:
     """Replace the residue array by n and the contact map (optionally pixels and their sum).
 
-    Each structure's map is one vectorized NumPy kernel over an Arrow batch;
-    the result equals the built-in ``transform`` form bit for bit.
+    Each structure's map is one vectorized NumPy kernel over an Arrow batch.
+    Batches are split by the size of their maps, so a task's memory does not
+    grow with the number of long proteins it holds.  The result equals the built-in ``transform`` form bit for bit.
     """
     keep = [c for c in df.columns if c != residues]
     fields = [df.schema[c] for c in keep] + [
@@ -119,7 +134,8 @@ def contact_maps_arrow(df: DataFrame, residues: str = "residues", cutoff: float
 
     def run(batches):
         for batch in batches:
-            yield _contact_batch(batch, keep, residues, cutoff, with_pixels, scale)
+            for part in by_map_size(batch, residues):
+                yield _contact_batch(part, keep, residues, cutoff, with_pixels, scale)
 
     return df.mapInArrow(run, T.StructType(fields))
 

@@ -2,8 +2,10 @@
 
 import os
 
+from foldgrade.functions.codec import contact_maps_arrow
 from foldgrade.functions.text import parse_decimal
 from foldgrade.plans import catalog
+from foldgrade.plans.store import write_unit
 from foldgrade.sources.images import bad_name
 from foldgrade.sources.tables import tables_version
 from foldgrade.streaming.report_scores import streaming_report_scores
@@ -40,3 +42,18 @@ def test_signed_nan_is_no_number_and_backslash_is_a_plain_character(spark):
     parsed = [r[0] for r in values.select(parse_decimal(F.col("v"))).collect()]
     assert parsed[0] != parsed[0] and parsed[1:] == [None, None, -1.5, None]
     assert not any(r[0] for r in values.select(bad_name(F.col("v"))).collect())
+
+
+def test_many_long_proteins_come_back_in_small_batches(spark):
+    atoms = F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.struct(
+        i.cast("double").alias("x"), F.lit(0.0).alias("y"), F.lit(0.0).alias("z")))
+    maps = contact_maps_arrow(spark.range(0, 60, 1, 1).withColumn("residues", atoms))
+    sizes = maps.select("id", "n", F.size("contact_map").alias("cells")).collect()
+    assert sorted(sizes) == [(i, 500, 250_000) for i in range(60)]
+
+
+def test_empty_source_is_stored_as_empty(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "", "u"), ("b", "casp8", "u")], "candidate_id string, candidate_source string, load_unit string")
+    write_unit(rows, str(tmp_path / "stored"))
+    found = spark.read.parquet(str(tmp_path / "stored")).select("candidate_id", "candidate_source").collect()
+    assert sorted(found) == [("a", ""), ("b", "casp8")]
