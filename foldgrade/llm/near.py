@@ -8,6 +8,13 @@ least two coordinates, so the last coordinate need not be posted (the prefix),
 and classes already in one component are skipped.  A pair that also agrees on
 enough minimum hashes is confirmed on the full sets.
 
+A shingle that only one posted class has counts for the union but never for an
+intersection.  So a class with over a quarter of such shingles is linked with
+nothing and is left out.  Shingles of few classes, such as the edits of a copy,
+are also marked in a small bitmap: a mark that the other class lacks is a shingle
+that it lacks.  Two classes are compared only if what they may have in common
+suffices, so copies that were edited too much cost no comparison each.
+
 A posting list may be long, so its pairs are not all written out.  First every
 class is compared with one pivot of its lists, which joins groups of copies
 into components while writing one row per member; only then are the pairs left
@@ -38,6 +45,8 @@ HASHES = 192
 LEAST_COORDINATES = 2
 LEAST_HASHES = 118
 PIVOT_ROUNDS = 2
+RARE_SETS = 64
+MARKS = ["marks_0", "marks_1", "marks_2", "marks_3"]
 SIGNATURES = "doc_id long, n_shingles long, set_id binary, coordinates array<long>, sketch binary"
 PAIRS = "a long, b long"
 
@@ -106,6 +115,16 @@ def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "shingles": [shingles[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:])]})
 
 
+def spread_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set."""
+    for batch in batches:
+        for first, sets in slices(batch["shingles"]):
+            counts = np.array([len(x.as_buffer()) // 8 for x in sets])
+            yield pa.RecordBatch.from_pydict({
+                "node": np.repeat(batch["node"].slice(first, len(sets)).to_numpy(), counts),
+                "shingle": np.frombuffer(b"".join(x.as_buffer() for x in sets), np.int64)})
+
+
 def similar_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets have a Jaccard similarity of at least 0.75."""
     for batch in batches:
@@ -131,6 +150,24 @@ def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFram
     return stored(attached(likely, sets, "shingles", "set").select("a", "b", "set_a", "set_b").mapInArrow(similar_sets, PAIRS), "similar-sets")
 
 
+def common_shingles(sets: DataFrame) -> DataFrame:
+    """node, n_common (how many of its shingles another set has too) and the bitmap of its rare ones, for sets that may have a link."""
+    spread = sets.mapInArrow(spread_sets, "node long, shingle long").repartition("shingle")
+    rare = spread.join(spread.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE_SETS), "shingle")
+    mark = F.when(F.col("n") > 1, F.expr("shiftleft(1L, int(shingle >> 2 & 63))"))
+    found = rare.groupBy("node").agg(F.count_if(F.col("n") == 1).alias("n_own"), *(
+        F.bit_or(F.when(F.expr(f"shingle & 3 = {k}"), mark)).alias(name) for k, name in enumerate(MARKS)))
+    return (sets.select("node", (F.octet_length("shingles") / 8).cast("long").alias("n_shingles")).join(found, "node", "left")
+            .select("node", (F.col("n_shingles") - F.coalesce("n_own", F.lit(0))).alias("n_common"), "n_shingles",
+                    *(F.coalesce(name, F.lit(0)).alias(name) for name in MARKS))
+            .where("4 * n_common >= 3 * n_shingles").drop("n_shingles"))
+
+
+def most_in_common(one: str, other: str) -> str:
+    """SQL: how many shingles of the class with column prefix `one` the class `other` has at most."""
+    return f"{one}n_common - " + " - ".join(f"bit_count({one}{name} & ~{other}{name})" for name in MARKS)
+
+
 def in_components(posts: DataFrame, links: DataFrame | None) -> DataFrame:
     """Posts with their class's component; lists whose classes all share one component are left out."""
     if links is None:
@@ -148,8 +185,10 @@ def open_lists(posts: DataFrame, *more) -> DataFrame:
 
 
 def pivot_pairs(posts: DataFrame, turn: int) -> DataFrame:
-    """Each class with the pivot, among those of its lists, that it collides with most."""
-    rank = F.xxhash64("node", F.lit(turn))
+    """Each class with the pivot, among those of its lists, that it collides with most.
+
+    The first pivots are the classes with the fewest shingles of their own, the centres of groups; later ones are random."""
+    rank = F.struct(F.lit(0) if turn else 1 - F.col("n_common") / F.col("n_shingles"), F.xxhash64("node", F.lit(turn)))
     pivots = open_lists(posts, F.min_by(F.struct("node", "component"), rank).alias("pivot"))
     collisions = (posts.join(pivots, "key").where("component != pivot.component")
                   .groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).agg(F.count("*").alias("n"))
@@ -158,11 +197,11 @@ def pivot_pairs(posts: DataFrame, turn: int) -> DataFrame:
 
 
 def remaining_pairs(posts: DataFrame) -> DataFrame:
-    """All pairs of classes in different components that collide often enough and have sets of similar size."""
+    """All pairs of classes in different components that collide often enough and may have enough shingles in common."""
     left = posts.join(open_lists(posts), "key")
-    right = left.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles")))
+    right = left.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "n_common", *MARKS)))
     return (left.join(right, "key").where("component < other_component")
-            .where("4 * least(n_shingles, other_n_shingles) >= 3 * greatest(n_shingles, other_n_shingles)")
+            .where(f"7 * least({most_in_common('', 'other_')}, {most_in_common('other_', '')}) >= 3 * (n_shingles + other_n_shingles)")
             .groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(F.count("*").alias("n"))
             .where(F.col("n") >= LEAST_COORDINATES).select("a", "b"))
 
@@ -180,10 +219,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                      .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "coordinates", "sketch"))), "classes")
     posted = classes.select("node", "n_shingles", F.explode(F.slice("coordinates", 1, COORDINATES - LEAST_COORDINATES + 1)).alias("key"))
     shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    posts = stored(posted.join(shared, "key"), "posts")
-    members = posts.select("node").distinct()
+    posts = posted.join(shared, "key")
+    members = posts.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COORDINATES).select("node")
     sets = stored(texts.withColumnRenamed("doc_id", "node").join(members, "node").dropDuplicates(["node"])
                   .mapInArrow(read_sets, "node long, shingles binary"), "sets")
+    posts = stored(posts.join(common_shingles(sets), "node"), "posts")
     links = None
     for turn in range(PIVOT_ROUNDS):
         found = confirmed(pivot_pairs(in_components(posts, links), turn), classes, sets)
