@@ -54,6 +54,6 @@ def test_many_long_proteins_come_back_in_small_batches(spark):
 
 def test_empty_source_is_stored_as_empty(spark, tmp_path):
     rows = spark.createDataFrame([("a", "", "u"), ("b", "casp8", "u")], "candidate_id string, candidate_source string, load_unit string")
-    write_unit(rows, str(tmp_path / "stored"))
+    write_unit(rows, str(tmp_path / "stored"), "u")
     found = spark.read.parquet(str(tmp_path / "stored")).select("candidate_id", "candidate_source").collect()
     assert sorted(found) == [("a", ""), ("b", "casp8")]
