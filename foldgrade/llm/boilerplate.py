@@ -3,7 +3,9 @@
 A line is boilerplate on a site when the pages that contain it, divided by all
 pages of the site, exceed a ratio.  Lines are counted per site by hash, with
 partial sums before the shuffle, and only the hashes of boilerplate lines
-travel back to the pages.
+travel back to the pages, as one array for each site.  As each of them is on
+more than `ratio` of the site's pages, a site has fewer than (lines of its
+average page / ratio) of them, however many pages it has.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ RATIO = 0.1
 LEAST_PAGES = 5
 BLOCKS = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|"
           r"pre|section|table|td|th|title|tr|ul)\b[^>]*>")
-HIDDEN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
+HIDDEN = r"(?is)<(?:!--.*?--|script\b.*?</script\s*|style\b.*?</style\s*)>"
+LINE_ENDS = r"[\n\x0B\f\r\x85\u2028\u2029]+"
 ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
 
 
@@ -29,7 +32,7 @@ def html_lines(html: Column) -> Column:
     text = F.regexp_replace(F.regexp_replace(text, BLOCKS, "\n"), "<[^>]*>", "")
     for entity, character in ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.filter(F.transform(F.split(text, r"\R"), lambda line: F.trim(line)), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, LINE_ENDS), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def without_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
@@ -41,15 +44,16 @@ def without_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int
     ones too; null lines count as none, and pages without a site form one site."""
     pages = pages.select("page_id", F.coalesce("site", F.lit("")).alias("site"), F.coalesce("lines", F.array().cast("array<string>")).alias("lines"))
     pages = stored(pages, "page-lines")
-    hashes = F.transform("lines", lambda line: F.xxhash64(line))
-    found = pages.select("page_id", "site", F.explode(F.array_distinct(hashes)).alias("line"))
+    hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
+    found = pages.select("site", F.explode(hashes).alias("line"))
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
     repeated = (found.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-                .join(totals, "site").where(F.col("n") > ratio * F.col("pages")).select("site", "line"))
-    dropped = found.join(repeated, ["site", "line"]).groupBy("page_id", "site").agg(F.collect_set("line").alias("dropped"))
-    dropped = dropped.select(F.col("page_id").alias("dropped_id"), F.col("site").alias("dropped_site"), "dropped")
-    kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("dropped", F.xxhash64(line)), F.lit(False)))
-    return (pages.join(dropped, pages["page_id"].eqNullSafe(dropped["dropped_id"]) & (pages["site"] == dropped["dropped_site"]), "left")
+                .join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
+                .groupBy("site").agg(F.collect_list("line").alias("repeated")))
+    # Each page looks its lines up among those of its own that are boilerplate; the outer transform finds these once a page.
+    dropped = F.array_intersect(hashes, F.coalesce("repeated", F.array().cast("array<bigint>")))
+    kept = F.transform(F.array(dropped), lambda own: F.filter("lines", lambda line: ~F.array_contains(own, F.xxhash64(line))))[0]
+    return (pages.join(repeated, "site", "left")
             .select("page_id", "site", F.size("lines").alias("n_lines"), kept.alias("kept"))
             .select("page_id", "site", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"), F.array_join("kept", "\n").alias("text")))
 
