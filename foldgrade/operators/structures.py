@@ -17,7 +17,7 @@ of that file, never by a target or a round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.functions import pdb
@@ -45,20 +45,38 @@ def _atom_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def residue_arrays(lines: DataFrame) -> DataFrame:
+def _counted() -> Column:
+    return (F.col("is_ca") & F.col("residue_no").isNotNull() & F.col("x").isNotNull()
+            & F.col("y").isNotNull() & F.col("z").isNotNull())
+
+
+def paths_with_residues(lines: DataFrame) -> DataFrame:
+    """Paths of the files with a counted atom before their first ``ENDMDL``.
+
+    Two minima a file, merged map-side, decide this: no residue is gathered."""
+    first_atom = F.min(F.when(_counted(), F.col("line_no")))
+    first_endmdl = F.min(F.when(F.col("is_end"), F.col("line_no")))
+    return (_atom_rows(lines).groupBy("path").agg(first_atom.alias("first_atom"), first_endmdl.alias("first_endmdl"))
+            .where(F.col("first_atom").isNotNull() & F.coalesce(F.col("first_atom") < F.col("first_endmdl"), F.lit(True)))
+            .select("path"))
+
+
+def residue_arrays(lines: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """One row per path with ``residues``: first-model CA atoms sorted by residue_no.
 
+    With ``paths`` (column path), lines of other files are dropped before they are gathered.
+
     A file with no C-alpha or ENDMDL line has no row; a file whose C-alpha
     lines are all refused has an empty array.  Callers that must tell such a
     file from a missing one check the file's existence separately.
     """
     atoms = _atom_rows(lines)
-    counted = (F.col("is_ca") & F.col("residue_no").isNotNull() & F.col("x").isNotNull()
-               & F.col("y").isNotNull() & F.col("z").isNotNull())
+    if paths is not None:
+        atoms = atoms.join(paths, "path", "left_semi")
     atom = F.struct("residue_no", "line_no", "x", "y", "z")
     per_path = atoms.groupBy("path").agg(
         F.min(F.when(F.col("is_end"), F.col("line_no"))).alias("first_endmdl"),
-        F.collect_list(F.when(counted, atom)).alias("atoms"),
+        F.collect_list(F.when(_counted(), atom)).alias("atoms"),
     )
     first_model = F.filter(
         "atoms", lambda a: F.col("first_endmdl").isNull() | (a["line_no"] < F.col("first_endmdl")))
@@ -79,7 +97,7 @@ def candidate_id_of(path_col):
 
 def scan_residues(lines: DataFrame, listed_paths: DataFrame) -> DataFrame:
     """The residue table of every listed file: path, candidate_id, residue_no, x, y, z."""
-    arrays = residue_arrays(lines).join(listed_paths, "path", "left_semi")
+    arrays = residue_arrays(lines, listed_paths)
     return arrays.select(
         "path", candidate_id_of(F.col("path")).alias("candidate_id"),
         F.inline("residues"))
@@ -91,8 +109,7 @@ def structure_rejects(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     ``accepted`` has columns stripped_key and kind.
     """
     keys = accepted.select("stripped_key", "kind").distinct()
-    with_atoms = (residue_arrays(lines).where(F.size("residues") > 0)
-                  .select(F.col("path").alias("stripped_key")))
+    with_atoms = paths_with_residues(lines).withColumnRenamed("path", "stripped_key")
     present = lines.select(F.col("path").alias("stripped_key")).distinct()
     missing = keys.join(with_atoms, "stripped_key", "left_anti")
     return (missing.join(present.withColumn("_present", F.lit(True)), "stripped_key", "left")

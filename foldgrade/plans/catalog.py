@@ -195,8 +195,7 @@ def catalog_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw_reports = read_table(spark, tables_dir, "gdt_reports")
     keys = common.model_keys(spark, tables_dir)
     scores = common.scores(spark, tables_dir)
-    usable = (common.residues(spark, tables_dir).where(F.size("residues") > 0)
-              .select(F.col("path").alias("stripped_key")))
+    usable = common.paths_with_residues(spark, tables_dir).withColumnRenamed("path", "stripped_key")
 
     per_key = cat.key_counts(keys, "stripped_key")
     per_report = cat.score_counts(scores)

@@ -9,6 +9,7 @@ from foldgrade.operators import catalog as cat
 from foldgrade.operators import keys as K
 from foldgrade.operators import reports as R
 from foldgrade.operators import structures as S
+from foldgrade.session import stored
 from foldgrade.sources.tables import read_table
 
 
@@ -37,33 +38,43 @@ def accepted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.unionByName(n)
 
 
-def residues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-path residue arrays of every structure file (listed or not)."""
-    return S.residue_arrays(read_table(spark, tables_dir, "structure_lines"))
+def residues(spark: SparkSession, tables_dir: str, paths: DataFrame) -> DataFrame:
+    """Residue arrays of the structure files in ``paths`` that have at least one residue."""
+    return S.residue_arrays(read_table(spark, tables_dir, "structure_lines"), paths).where(F.size("residues") > 0)
 
 
 def listed_residues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-path residue arrays of listed files with at least one residue."""
-    return (residues(spark, tables_dir).where(F.size("residues") > 0)
-            .join(listed_paths(spark, tables_dir), "path", "left_semi"))
+    """Residue arrays of listed files with at least one residue."""
+    return residues(spark, tables_dir, listed_paths(spark, tables_dir))
+
+
+def paths_with_residues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.paths_with_residues(read_table(spark, tables_dir, "structure_lines"))
 
 
 def pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.pair_keys_with_scores(model_keys(spark, tables_dir), scores(spark, tables_dir))
 
 
+def catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat.catalog_rows(pairs(spark, tables_dir), native_keys(spark, tables_dir))
+
+
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = cat.catalog_rows(pairs(spark, tables_dir), native_keys(spark, tables_dir))
-    return cat.build_catalog(rows, residues(spark, tables_dir))
+    """The catalog with its maps.
+
+    Residues are needed twice, to count duplicate ids and to compute maps, so
+    they are stored once instead of reading all structure lines again."""
+    usable = stored(listed_residues(spark, tables_dir), "residues")
+    return cat.build_catalog(catalog_rows(spark, tables_dir), usable)
 
 
 def narrow_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog rows without maps: every column but contact_map, with n = residue count.
+    """Catalog rows without maps: path, ids, source, score and is_native.
 
-    Score, label and id jobs start here so that no map is ever computed for them.
+    Score, label and id jobs start here: they read the structure lines once and
+    gather no residues.  Each path occurs once among those with residues, so an
+    inner join keeps the rows as they are; a semi-join would be planned, and its
+    lines read, for models and natives apart.
     """
-    rows = cat.catalog_rows(pairs(spark, tables_dir), native_keys(spark, tables_dir))
-    usable = residues(spark, tables_dir).where(F.size("residues") > 0)
-    sides = usable.select("path", F.size("residues").cast("int").alias("n"))
-    return (cat.flag_duplicates(rows, usable).join(sides, "path")
-            .select("candidate_id", "protein_id", "candidate_source", "score", "n", "is_native", "dup_id"))
+    return catalog_rows(spark, tables_dir).join(paths_with_residues(spark, tables_dir), "path")

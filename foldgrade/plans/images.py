@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldgrade.functions import codec
-from foldgrade.operators import catalog as cat
 from foldgrade.operators import maps as M
 from foldgrade.operators.labels import quality_label, split_of
 from foldgrade.plans import catalog as catalog_sql
 from foldgrade.plans import common
 from foldgrade.plans import labels as labels_sql
-from foldgrade.session import checkpoint_dir
+from foldgrade.session import checkpoint_dir, stored
 from foldgrade.sources import images as I
 from foldgrade.sources.tables import tables_version
 
@@ -37,13 +36,6 @@ def artifacts_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{base}/foldgrade/{tables_version(spark, tables_dir)}/{name}"
 
 
-def _narrow_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Narrow catalog rows (with path) whose structure has residues."""
-    rows = cat.catalog_rows(common.pairs(spark, tables_dir), common.native_keys(spark, tables_dir))
-    usable = common.residues(spark, tables_dir).where(F.size("residues") > 0).select("path")
-    return rows.join(usable, "path", "left_semi")
-
-
 def export_reason():
     name = F.col("candidate_id")
     return (F.when(split_of(name).isNull(), F.lit("no_split"))
@@ -53,19 +45,20 @@ def export_reason():
 
 def image_export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog rows that get no image, with reason no_split, no_label or bad_id."""
-    rows = _narrow_rows(spark, tables_dir).withColumn("reason", export_reason())
+    rows = common.narrow_catalog(spark, tables_dir).withColumn("reason", export_reason())
     return rows.where(F.col("reason").isNotNull()).select("candidate_id", "is_native", "score", "reason")
 
 
 def export_images(spark: SparkSession, tables_dir: str, root: str) -> None:
     """Write the labelled images of every exportable catalog row under root."""
-    rows = (_narrow_rows(spark, tables_dir).where(export_reason().isNull())
+    rows = (common.narrow_catalog(spark, tables_dir).where(export_reason().isNull())
             .withColumns({"split": split_of(F.col("candidate_id")),
                           "label": quality_label(F.col("score"))}))
     # One file per (split, label, id): the row with the smallest path wins.
-    winners = (rows.groupBy("split", "label", "candidate_id")
-               .agg(F.min("path").alias("path")))
-    residues = common.residues(spark, tables_dir).where(F.size("residues") > 0)
+    # Stored, because they choose the structures to gather and then name the files.
+    winners = stored(rows.groupBy("split", "label", "candidate_id")
+                     .agg(F.min("path").alias("path")), "image-names")
+    residues = common.residues(spark, tables_dir, winners.select("path"))
     images = (winners.join(residues, "path")
               .transform(lambda df: M.with_contact_map(df, with_pixels=True)))
     folder = F.concat(F.lit("split="), F.col("split"), F.lit("/label="), F.col("label").cast("string"))
@@ -94,11 +87,6 @@ def scan_images(spark: SparkSession, root: str) -> DataFrame:
                     "height", "width", "n_channels", "data"))
 
 
-def undecodable_files(spark: SparkSession, root: str) -> DataFrame:
-    df = I.read_images(spark, root, keep_invalid=True)
-    return df.where(~F.col("valid")).select("file_name", "split", "label")
-
-
 def exported_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_images(spark, ensure_export(spark, tables_dir))
 

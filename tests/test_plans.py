@@ -1,8 +1,9 @@
 """Plan shape: no Python in built-in jobs, pruned and pushed-down scans."""
 
 import os
+import re
 
-from foldgrade.plans import catalog, labels, store
+from foldgrade.plans import catalog, images, labels, store
 
 
 def plan(df):
@@ -21,6 +22,18 @@ def test_score_reads_never_compute_maps(spark, sf001):
     assert "MapInArrow" not in text
 
 
+def test_catalog_jobs_read_the_structure_lines_once(spark, odd):
+    for job in (labels.label_balance, labels.target_split, labels.quality_bucket, labels.score_histogram_casp8,
+                labels.score_histogram_by_round, catalog.duplicate_candidate_ids, catalog.structure_scan,
+                catalog.catalog_reconciliation, images.image_export_rejects):
+        text = plan(job(spark, odd))
+        assert len(re.findall(r"FileScan parquet .*structure_lines", text)) == 1, job.__name__
+
+
+def test_stored_residues_replace_second_reads_of_the_catalog(spark, odd):
+    assert "structure_lines" not in plan(catalog.build_candidate_catalog(spark, odd))
+
+
 def test_pattern_scan_is_pushed_down_and_pruned(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     df = store.table_scan(spark, tables)
