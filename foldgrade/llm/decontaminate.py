@@ -1,7 +1,7 @@
 """Find training documents that contain benchmark items, also edited or paraphrased ones.
 
-The corpus is first asked how often the items' word trigrams occur.  The
-rarest trigram of every few becomes a seed; a document that holds a seed is
+Every word trigram of an item is a seed, so that an edited copy is found by
+any three words in a row that the edits left.  A document that holds a seed is
 aligned with the seed's item by Smith-Waterman over words around that place.
 Documents are never shuffled: the items travel to them, in blocks of bounded
 size, so a benchmark of any size takes as many passes as it has blocks.
@@ -22,7 +22,6 @@ from foldgrade.llm.documents import table
 from foldgrade.llm.words import Words, ngrams, slices, split_words
 
 SEED_WORDS = 3
-SEED_EVERY = 4
 LEAST_SHARE = 0.5
 LEAST_WORDS = 25
 BLOCK_BYTES = 16 << 20
@@ -32,7 +31,7 @@ LEAKS = "doc_id long, item_id long, score double, first_word long, last_word lon
 
 @dataclass
 class Items:
-    """A block of benchmark items: their ids and words, and the seeds with the place each comes from."""
+    """A block of benchmark items: their ids and words, and the sorted seeds with the place each comes from."""
 
     ids: np.ndarray
     words: np.ndarray
@@ -42,42 +41,16 @@ class Items:
     gram_item: np.ndarray
     gram_place: np.ndarray
 
-    def seeds(self, frequency: dict[int, int]) -> Items:
-        """Only the rarest trigram of every few consecutive ones, the first of equally rare ones."""
-        seen = np.array([frequency.get(int(g), 0) for g in self.grams.view(np.int64)])
-        group = self.gram_item * (self.gram_place.max(initial=0) + 1) + self.gram_place // SEED_EVERY
-        order = np.lexsort((self.gram_place, seen, group))
-        first = np.ones(len(order), bool)
-        first[1:] = group[order][1:] != group[order][:-1]
-        kept = order[first]
-        kept = kept[np.argsort(self.grams[kept], kind="stable")]
-        return Items(self.ids, self.words, self.firsts, self.counts, self.grams[kept], self.gram_item[kept], self.gram_place[kept])
-
 
 def read_items(rows: pa.Table) -> Items:
     words = split_words(rows["text"].combine_chunks())
     grams, at = ngrams(words.hashes, words.text, SEED_WORDS)
+    order = np.argsort(grams, kind="stable")
+    grams, at = grams[order], at[order]
     firsts = np.cumsum(words.counts) - words.counts
     return Items(rows["item_id"].to_numpy(), words.hashes, firsts, words.counts, grams, words.text[at], at - firsts[words.text[at]])
 
 
-def count_known(known: np.ndarray):
-    """Occurrences in the documents of the n-grams in the sorted array `known`."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(known), np.int64)
-        for batch in batches:
-            for _, texts in slices(batch["text"]):
-                words = split_words(texts)
-                grams, _ = ngrams(words.hashes, words.text, SEED_WORDS)
-                at = np.searchsorted(known, grams)
-                total += np.bincount(at[known[np.minimum(at, len(known) - 1)] == grams], minlength=len(known))[:len(known)]
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"gram": known[seen].view(np.int64), "n": total[seen]})
-
-    return count
-
-
 def candidates(words: Words, items: Items) -> np.ndarray:
     """Distinct (text, item, band) of the seeds found; a band is a stretch of the text as long as the item."""
     grams, at = ngrams(words.hashes, words.text, SEED_WORDS)
@@ -176,17 +149,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every (document, benchmark item) pair where the document contains the item or a large part of it.
 
     Reads doc_id and text, item_id and text.  A leak is a local alignment whose
-    matches, less edits, reach half the item's words, or 25.  Returns doc_id,
-    item_id, score (that difference as a share of the item's words), and the
-    first and last aligned word of the document, from 0.  Null and empty texts
-    leak nothing; items of fewer than three words are too short to search for;
-    repeated documents are reported each."""
+    matches, less edits, reach half the item's words, or 25, around three words
+    in a row that both have.  Returns doc_id, item_id, score (that difference as
+    a share of the item's words), and the first and last aligned word of the
+    document, from 0.  Null and empty texts leak nothing; items of fewer than
+    three words are too short to search for; repeated documents are reported each."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-    found = []
-    for items in benchmark_blocks(benchmark):
-        counted = texts.select("text").mapInArrow(count_known(np.unique(items.grams)), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-        frequency = dict(zip(*counted.toArrow().to_pydict().values()))
-        found.append(texts.mapInArrow(search(items.seeds(frequency)), LEAKS))
+    found = [texts.mapInArrow(search(items), LEAKS) for items in benchmark_blocks(benchmark)]
     if not found:
         return texts.sparkSession.createDataFrame([], LEAKS)
     return reduce(DataFrame.unionByName, found)
