@@ -18,7 +18,7 @@ from foldgrade.llm.urls import with_host_and_path
 from foldgrade.session import stored
 
 RATIO = 0.1
-LEAST_PAGES = 5
+LEAST_PAGES = 2
 BLOCKS = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|"
           r"pre|section|table|td|th|title|tr|ul)\b[^>]*>")
 HIDDEN = r"(?is)<(?:!--.*?--|script\b.*?</script\s*|style\b.*?</style\s*)>"
@@ -40,7 +40,7 @@ def without_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int
 
     Reads page_id, site and lines (array of string).  A line is dropped where
     it is on more than `ratio` of its site's pages and on `least_pages` pages at
-    least, so that small sites keep their text.  Every row is a page, repeated
+    least, so that a site's only page keeps its text.  Every row is a page, repeated
     ones too; null lines count as none, and pages without a site form one site."""
     pages = pages.select("page_id", F.coalesce("site", F.lit("")).alias("site"), F.coalesce("lines", F.array().cast("array<string>")).alias("lines"))
     pages = stored(pages, "page-lines")
