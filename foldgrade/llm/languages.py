@@ -26,7 +26,6 @@ UNIT_WORDS = 8
 ROUNDS = 8
 PENALTY = 8.0
 MOST_LABELS = 256
-MOST_LANGUAGES = 4
 UNKNOWN = "und"
 RESULT = "doc_id long, held_out boolean, lang_pred string, score double, languages array<string>, shares array<double>"
 
@@ -100,32 +99,37 @@ def unit_likelihoods(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray,
     return np.add.reduceat(scores, new, axis=0).astype(np.float64), text[new]
 
 
-def mixtures(likelihoods: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
-    """Share of each language in each text, zero outside the chosen set."""
-    top = likelihoods.max(axis=1, keepdims=True)
-    relative = np.exp(np.maximum(likelihoods - top, -200))
+def fitted(relative: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Share of each column's language in each text, and how well these shares fit the text."""
     first = np.searchsorted(text, np.arange(texts))
     units = np.diff(np.append(first, len(text)))[:, None]
+    shares = np.full((texts, relative.shape[1]), 1 / relative.shape[1])
+    for _ in range(ROUNDS):
+        joint = relative * shares[text]
+        joint /= np.maximum(joint.sum(axis=1, keepdims=True), 1e-300)
+        shares = np.add.reduceat(joint, first, axis=0) / units
+    return shares, np.add.reduceat(np.log(np.maximum((relative * shares[text]).sum(axis=1), 1e-300)), first)
+
+
+def mixtures(likelihoods: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """Share of each language in each text, zero outside the chosen set."""
+    relative = np.exp(np.maximum(likelihoods - likelihoods.max(axis=1, keepdims=True), -200))
     languages = likelihoods.shape[1]
-    allowed = np.ones((texts, languages), bool)
+    order = np.argsort(-fitted(relative, text, texts)[0], axis=1, kind="stable")
+    relative = np.take_along_axis(relative, order[text], axis=1)
     best_score, best = np.full(texts, -np.inf), np.zeros((texts, languages))
-    ranked = None
-    for size in [languages, *range(min(MOST_LANGUAGES, languages - 1), 0, -1)]:
-        if ranked is not None:
-            allowed = ranked < size
-        shares = allowed / allowed.sum(axis=1, keepdims=True)
-        for _ in range(ROUNDS):
-            joint = relative * shares[text]
-            joint /= np.maximum(joint.sum(axis=1, keepdims=True), 1e-300)
-            shares = np.add.reduceat(joint, first, axis=0) / units
-        fit = np.log(np.maximum((relative * shares[text]).sum(axis=1), 1e-300))
-        score = np.add.reduceat(fit, first) - PENALTY * size
-        if ranked is None:
-            ranked = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
-        if size <= MOST_LANGUAGES:
-            better = score > best_score
-            best_score = np.where(better, score, best_score)
-            best[better] = shares[better]
+    for size in range(1, languages + 1):
+        # No fit exceeds 0, so a text is settled once the penalty alone is worse than its best score.
+        unsettled = best_score < -PENALTY * size
+        rows = np.flatnonzero(unsettled)
+        if not len(rows):
+            break
+        units = unsettled[text]
+        shares, fit = fitted(relative[units, :size], (np.cumsum(unsettled) - 1)[text[units]], len(rows))
+        better = fit - PENALTY * size > best_score[rows]
+        rows = rows[better]
+        best_score[rows] = fit[better] - PENALTY * size
+        best[rows[:, None], order[rows, :size]] = shares[better]
     return best
 
 
