@@ -1,15 +1,16 @@
 """Score documents with an n-gram language model learned from the corpus.
 
-The model is a trie of two levels in Elias-Fano form.  The first holds the
-words, as sorted hashes, with their counts and the quantised weight each leaves
-to words never seen after it.  The second holds, for each word, the words that
-follow it at least twice, named by their rank and offset by their context's
-rank, so that one rising sequence holds all contexts; each has a quantised
-probability.  A word is searched among the successors of the word before it.
-
-Both levels are split by hash into files of bounded size in the shared work
-folder, written by the tasks that build them, and mapped into memory where
-documents are scored.  They grow with the corpus; the driver sees only names.
+The model is a trie of three levels in Elias-Fano form.  The first holds the
+words, as sorted hashes, with their counts.  The second holds, for each word,
+all words that follow it, and the third all words that follow each of these
+pairs.  Successors are named by their rank and offset by their context's place
+in the level above, so that one rising sequence holds all contexts; each has a
+quantised probability, and each context the quantised weight it leaves to words
+never seen after it.
+
+All levels are split into files of bounded size in the shared work folder,
+written by the tasks that build them, and mapped into memory where documents
+are scored.  They grow with the corpus; the driver sees only names.
 """
 
 from __future__ import annotations
@@ -30,11 +31,12 @@ from foldgrade.session import work_dir
 
 END = np.uint64(0x5D588B656C078965)
 DISCOUNT = 0.6
-LEAST_FOLLOWS = 2
+LONGEST_CONTEXT = 2
 SHARD_ROWS = 1_000_000
 CODES_PER_DECADE = 25
 COMBINED = 2_000_000
 FILES = "shard long, path string, n long, tokens long"
+PARTS = "shard long, size long, keys binary, counts binary"
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -62,24 +64,39 @@ class Vocabulary:
 
 
 @dataclass(frozen=True)
-class Model:
-    """Both levels; file i of the second holds the contexts of rank i * span to (i + 1) * span."""
+class Level:
+    """Successors of the level above; file i holds those of the contexts from place i * span to (i + 1) * span."""
 
-    vocabulary: Vocabulary
+    words: int
     span: int
     paths: tuple[str | None, ...]
-
-    def weights(self, contexts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For sorted (context, successor) keys: the successor's own probability, and the weight left to the words' own."""
-        own, left = np.zeros(len(keys)), np.ones(len(keys))
-        edges = np.searchsorted(contexts, np.arange(len(self.paths) + 1) * self.span)
-        for i, (path, low, high) in enumerate(zip(self.paths, edges, edges[1:])):
+    firsts: tuple[int, ...]
+    size: int
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For (context, successor) keys: their place (or -1), own probability, and the weight left to shorter
+        contexts.  The key -1 has no context, which leaves all weight."""
+        distinct, inverse = np.unique(keys, return_inverse=True)
+        places, own, left = np.full(len(distinct), -1, np.int64), np.zeros(len(distinct)), np.ones(len(distinct))
+        width = self.span * self.words
+        edges = np.searchsorted(distinct, np.arange(len(self.paths) + 1) * width)
+        for i, (path, first, low, high) in enumerate(zip(self.paths, self.firsts, edges, edges[1:])):
             if path and low < high:
-                found = mapped_sequence(path).find(keys[low:high])
+                inside = distinct[low:high] - i * width
+                found = mapped_sequence(path).find(inside.view(np.uint64))
                 known = found >= 0
+                places[low:high][known] = first + found[known]
                 own[low:high][known] = decoded(mapped(path)["own"][found[known]])
-                left[low:high] = decoded(mapped(path)["left"][contexts[low:high] - i * self.span])
-        return own, left
+                left[low:high] = decoded(mapped(path)["left"][inside // self.words])
+        return places[inverse], own[inverse], left[inverse]
+
+
+@dataclass(frozen=True)
+class Model:
+    """The words, and the levels of their successors."""
+
+    vocabulary: Vocabulary
+    levels: tuple[Level, ...]
 
 
 def coded(share: np.ndarray) -> np.ndarray:
@@ -87,8 +104,21 @@ def coded(share: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-CODES_PER_DECADE * np.log10(np.maximum(share, 1e-30))), 0, 255).astype(np.uint8)
 
 
+SHARES = 10.0 ** (-np.arange(256) / CODES_PER_DECADE)
+
+
 def decoded(codes: np.ndarray) -> np.ndarray:
-    return 10.0 ** (-codes.astype(np.float64) / CODES_PER_DECADE)
+    return SHARES[codes]
+
+
+def pressed(values: np.ndarray) -> bytes:
+    """64-bit integers, compressed with the bytes of equal weight side by side."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+
+
+def unpressed(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
 
 def with_ends(words: Words) -> np.ndarray:
@@ -121,22 +151,55 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from combined(with_ends(words) for words in texts_of(batches))
 
 
-def followed(vocabulary: Vocabulary, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every token: its count, context rank, and key in the second level; a text starts after an end."""
+def successor_keys(contexts: np.ndarray, ranks: np.ndarray, words: int) -> np.ndarray:
+    """The key of each token's rank after its context, or -1 where either is unknown."""
+    return np.where((contexts >= 0) & (ranks >= 0), contexts * words + ranks, -1)
+
+
+def ranked(vocabulary: Vocabulary, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranks of an end and all tokens, the tokens' counts, and whether each token starts a text."""
     tokens, inverse = np.unique(np.append(END, with_ends(words)), return_inverse=True)
     ranks, counts = vocabulary.look_up(tokens)
-    ranks = ranks[inverse]
-    known = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
-    return counts[inverse[1:]], ranks[:-1], np.where(known, ranks[:-1] * vocabulary.words + ranks[1:], -1), known
+    return ranks[inverse], counts[inverse[1:]], (tokens == END)[inverse[:-1]]
+
+
+def longer(places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Contexts of one word more: the place where the token before was found; none at the start of a text."""
+    return np.where(starts, -1, np.append(-1, places[:-1]))
+
+
+def count_successors(model: Model, width: int):
+    """Counts of the keys of the model's next level, in compressed parts for files of `width` keys."""
 
+    def keys_of(words: Words) -> np.ndarray:
+        ranks, _, starts = ranked(model.vocabulary, words)
+        keys = successor_keys(ranks[:-1], ranks[1:], model.vocabulary.words)
+        for level in model.levels:
+            keys = successor_keys(longer(level.look_up(keys)[0], starts), ranks[1:], model.vocabulary.words)
+        return keys[keys >= 0]
 
-def count_pairs(vocabulary: Vocabulary):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from combined(followed(vocabulary, words)[2] for words in texts_of(batches))
+        for batch in combined(keys_of(words) for words in texts_of(batches)):
+            keys, n = batch["key"].to_numpy(), batch["n"].to_numpy()
+            shards, firsts = np.unique(keys // width, return_index=True)
+            ends = np.append(firsts[1:], len(keys))
+            yield pa.RecordBatch.from_pydict({
+                "shard": shards, "size": ends - firsts,
+                "keys": pa.array([pressed(np.diff(keys[a:b], prepend=shard * width)) for shard, a, b in zip(shards, firsts, ends)], pa.binary()),
+                "counts": pa.array([pressed(n[a:b]) for a, b in zip(firsts, ends)], pa.binary())})
 
     return count
 
 
+def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all parts, sorted, with the sums of their counts."""
+    keys, n = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    new = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[new], np.add.reduceat(n, new)
+
+
 def learn_vocabulary(texts: DataFrame, folder: str) -> Vocabulary:
     counted = texts.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -155,28 +218,45 @@ def learn_vocabulary(texts: DataFrame, folder: str) -> Vocabulary:
                       sum(sizes), sum(r.tokens for r in files.values()))
 
 
-def learn_model(texts: DataFrame) -> Model:
-    """Learn from all texts (column text, not null)."""
-    folder = work_dir(texts.sparkSession, "ngram-model")
-    vocabulary = learn_vocabulary(texts, folder)
-    shards = max(1, 2 * len(vocabulary.paths))
-    span, total = max(1, -(-vocabulary.words // shards)), max(1, vocabulary.words)
-    pairs = (texts.mapInArrow(count_pairs(vocabulary), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= LEAST_FOLLOWS).withColumn("shard", F.expr(f"key div {total * span}")))
+def with_next_level(texts: DataFrame, model: Model, folder: str) -> Model:
+    """The model with one level more, of all successors in the texts."""
+    words, contexts = max(1, model.vocabulary.words), model.levels[-1].size if model.levels else model.vocabulary.words
+    shards = 1 + model.vocabulary.tokens // (2 * SHARD_ROWS)
+    span = max(1, -(-contexts // shards))
+    if (shards + 1) * span * words >= 1 << 63:
+        raise ValueError("the corpus has too many distinct words and word pairs for 64-bit keys")
 
-    def build(rows: pa.Table) -> pa.Table:
-        keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
-        order = np.argsort(keys)
-        keys, n, shard = keys[order], n[order], rows["shard"][0].as_py()
-        context = keys // total - shard * span
-        seen = np.concatenate([mapped(path)["counts"] for path in vocabulary.paths if path])[shard * span:(shard + 1) * span].astype(np.float64)
-        own = (n - DISCOUNT) / seen[context]
-        left = 1 - np.bincount(context, own, len(seen))
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                parts.append((np.cumsum(unpressed(row["keys"], row["size"])), unpressed(row["counts"], row["size"])))
+                size += row["size"]
+                if size > COMBINED + 2 * len(parts[0][0]):
+                    parts = [summed(parts)]
+                    size = len(parts[0][0])
+        keys, n = summed(parts)
+        context = keys // words
+        own = (n - DISCOUNT) / np.bincount(context, n, span)[context]
+        left = 1 - np.bincount(context, own, span)
         path = save(folder, sequence_arrays(EliasFano.encode(keys.view(np.uint64))) | {"own": coded(own), "left": coded(left)})
-        return pa.table({"shard": [shard], "path": [path], "n": [len(keys)], "tokens": [int(n.sum())]})
+        yield pa.RecordBatch.from_pydict({"shard": [row["shard"]], "path": [path], "n": [len(keys)], "tokens": [int(n.sum())]})
+
+    counted = texts.mapInArrow(count_successors(model, span * words), PARTS)
+    files = {r.shard: r for r in counted.groupBy("shard").applyInArrow(build, FILES).collect()}
+    sizes = [files[i].n if i in files else 0 for i in range(shards)]
+    level = Level(words, span, tuple(files[i].path if i in files else None for i in range(shards)),
+                  tuple(np.append(0, np.cumsum(sizes))[:-1].tolist()), sum(sizes))
+    return Model(model.vocabulary, (*model.levels, level))
 
-    files = {r.shard: r.path for r in pairs.groupBy("shard").applyInArrow(build, FILES).collect()}
-    return Model(vocabulary, span, tuple(files.get(i) for i in range(shards)))
+
+def learn_model(texts: DataFrame) -> Model:
+    """Learn from all texts (column text, not null)."""
+    folder = work_dir(texts.sparkSession, "ngram-model")
+    model = Model(learn_vocabulary(texts, folder), ())
+    for _ in range(LONGEST_CONTEXT):
+        model = with_next_level(texts, model, folder)
+    return model
 
 
 def score(model: Model):
@@ -185,17 +265,18 @@ def score(model: Model):
         for batch in batches:
             for first, texts in slices(batch["text"]):
                 words = split_words(texts)
-                counts, contexts, keys, known = followed(model.vocabulary, words)
+                ranks, counts, begins = ranked(model.vocabulary, words)
                 base = (counts + 1) / total
-                pairs, inverse = np.unique(keys, return_inverse=True)
-                own, left = model.weights(pairs // max(1, model.vocabulary.words), pairs.view(np.uint64))
-                own, left = np.where(known, own[inverse], 0), np.where(known, left[inverse], 1)
+                chance, contexts = base, ranks[:-1]
+                for level in model.levels:
+                    places, own, left = level.look_up(successor_keys(contexts, ranks[1:], level.words))
+                    chance, contexts = own + left * chance, longer(places, begins)
                 starts = np.cumsum(words.counts + 1) - words.counts - 1
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(first, len(texts)), "held_out": batch["held_out"].slice(first, len(texts)),
                     "n_tokens": words.counts + 1, "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
                     "train_tokens": np.full(len(texts), model.vocabulary.tokens), "base_score": np.add.reduceat(np.log10(base), starts),
-                    "score": np.add.reduceat(np.log10(own + left * base), starts)})
+                    "score": np.add.reduceat(np.log10(chance), starts)})
 
     return judge
 
