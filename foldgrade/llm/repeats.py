@@ -1,6 +1,6 @@
 """Remove passages that also start in an earlier document, byte by byte.
 
-Strings of 50 bytes are compared by prefix doubling on sampled positions.
+Strings of 50 bytes are compared by grouping the minimisers of their windows.
 Every 50-byte window is represented by the 20-byte string of least hash inside
 it; equal windows have equal representatives, and neighbouring windows mostly
 share one, so they form runs.  Spark groups the names of these 20-byte strings
