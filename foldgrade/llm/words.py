@@ -8,7 +8,7 @@ position and no Python string is made.  Null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,14 +36,17 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the hash base and of its inverse, modulo 2**64."""
-    if not _powers or len(_powers["up"]) < n:
-        size = max(n, SLICE_BYTES + (SLICE_BYTES >> 2))
-        for name, base in (("up", _BASE), ("down", _INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.cumprod(steps, dtype=np.uint64)
-    return _powers["up"][:n], _powers["down"][:n]
+    """The first n powers of the hash base and of its inverse, modulo 2**64; only those for a slice are kept."""
+    size = SLICE_BYTES + (SLICE_BYTES >> 2)
+    if n <= size and not _powers:
+        _powers.update(up=_geometric(_BASE, size), down=_geometric(_INVERSE, size))
+    return (_powers["up"][:n], _powers["down"][:n]) if n <= size else (_geometric(_BASE, n), _geometric(_INVERSE, n))
+
+
+def _geometric(base: np.uint64, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
@@ -89,19 +92,34 @@ class Words:
         return self.data[self.starts[i]:self.ends[i]].tobytes().decode("utf-8", "replace")
 
 
-def split_words(column: pa.Array) -> Words:
+def hash_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ascending byte ranges, computed over about a slice at a time, so that a long text needs little more memory."""
+    hashes, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        base = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, base + SLICE_BYTES, "right")))
+        up, down = powers(int(ends[last - 1] - base) + 1)
+        sums = np.zeros(len(up), np.uint64)
+        np.cumsum((data[base:ends[last - 1]].astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
+        low, high = starts[first:last] - base, ends[first:last] - base
+        hashes[first:last] = mix((sums[high] - sums[low]) * down[low])
+        first = last
+    return hashes
+
+
+def not_space(data: np.ndarray) -> np.ndarray:
+    return (data != 32) & ((data - np.uint8(9)) > 4)
+
+
+def split_words(column: pa.Array, inside: Callable[[np.ndarray], np.ndarray] = not_space) -> Words:
+    """The words of every text; `inside` tells which bytes of the lower-cased texts, each ended by a line feed, belong to words."""
     data, text_starts = joined_bytes(column)
     data = lower_ascii(data)
-    inside = ((data != 32) & ((data - np.uint8(9)) > 4)).view(np.int8)
-    edges = np.diff(inside, prepend=np.int8(0))
+    edges = np.diff(inside(data).view(np.int8), prepend=np.int8(0))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    up, down = powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
     bounds = np.searchsorted(starts, text_starts)
     counts = np.diff(bounds)
-    return Words(data, text_starts, starts, ends, np.repeat(np.arange(len(column)), counts), hashes, counts)
+    return Words(data, text_starts, starts, ends, np.repeat(np.arange(len(column)), counts), hash_strings(data, starts, ends), counts)
 
 
 def ngrams(hashes: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
