@@ -11,7 +11,7 @@ from __future__ import annotations
 import struct
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,16 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from foldgrade.functions.gray import GRAY_SCALE
+
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # Map entries computed at a time: 32 MB of doubles.
 MAP_CELLS = 4 << 20
 
+# The default weight of a contact is this many A minus the C-alpha distance; the image conversion multiplies it by GRAY_SCALE.
+CONTACT_CUTOFF = 25.5
+
 
 def _list_values(arr: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     offsets = arr.offsets.to_numpy()
@@ -58,52 +63,41 @@ def pack_maps(df: DataFrame, matrix: str = "contact_map", out: str = "packed") -
     return df.select(*keep, matrix).mapInArrow(run, schema)
 
 
-def contact_weights(x: np.ndarray, y: np.ndarray, z: np.ndarray, cutoff: float) -> np.ndarray:
-    """max(0, cutoff - d) for all residue pairs, row-major; same operation order as the SQL form."""
-    dx = x[:, None] - x[None, :]
-    dy = y[:, None] - y[None, :]
-    dz = z[:, None] - z[None, :]
-    d2 = dx * dx
-    d2 += dy * dy
-    d2 += dz * dz
-    return np.maximum(0.0, cutoff - np.sqrt(d2)).ravel()
+def contact_weight(distance: np.ndarray) -> np.ndarray:
+    """The default weight of C-alpha distances in A: 25.5 minus the distance, at least 0."""
+    return np.maximum(0.0, CONTACT_CUTOFF - distance)
+
 
+def distances(xyz: np.ndarray) -> np.ndarray:
+    """n x n distances of n points (3 x n); same operation order as the SQL form."""
+    total = np.zeros((xyz.shape[1],) * 2)
+    for axis in xyz:
+        apart = axis[:, None] - axis[None, :]
+        total += apart * apart
+    return np.sqrt(total)
 
-def gray_values(values: np.ndarray, scale: float) -> np.ndarray:
+
+def gray_values(values: np.ndarray, scale: float = GRAY_SCALE) -> np.ndarray:
     """v * scale in double, narrowed to float32, clamped to 0..255, truncated; NaN -> 0."""
     narrowed = (values * scale).astype(np.float32)
     clipped = np.clip(np.nan_to_num(narrowed, nan=0.0), 0.0, 255.0)
     return np.trunc(clipped).astype(np.int32)
 
 
-def _contact_batch(batch: pa.RecordBatch, keep: list[str], residues: str, cutoff: float,
-                   with_pixels: bool, scale: float) -> pa.RecordBatch:
-    res = batch.column(residues)
-    offsets = res.offsets.to_numpy()
-    atoms = res.values
-    xs, ys, zs = (atoms.field(f).to_numpy(zero_copy_only=False) for f in ("x", "y", "z"))
-    sides, maps = [], []
-    for i in range(len(batch)):
-        a, b = offsets[i], offsets[i + 1]
-        sides.append(b - a)
-        maps.append(contact_weights(xs[a:b], ys[a:b], zs[a:b], cutoff))
-    flat = np.concatenate(maps) if maps else np.zeros(0)
-    list_offsets = np.concatenate([[0], np.cumsum([m.size for m in maps])]).astype(np.int32)
-    cols = [batch.column(c) for c in keep]
-    names = list(keep)
-    cols.append(pa.array(np.asarray(sides, dtype=np.int32)))
-    names.append("n")
-    cols.append(pa.ListArray.from_arrays(pa.array(list_offsets), pa.array(flat, type=pa.float64())))
-    names.append("contact_map")
-    if with_pixels:
-        gray = gray_values(flat, scale)
-        cols.append(pa.ListArray.from_arrays(pa.array(list_offsets), pa.array(gray)))
-        names.append("pixels")
-        sums = np.add.reduceat(gray.astype(np.int64), list_offsets[:-1]) if gray.size else np.zeros(0)
-        sums = np.where(np.diff(list_offsets) > 0, sums, 0) if len(maps) else sums
-        cols.append(pa.array(np.asarray(sums, dtype=np.int64)))
-        names.append("pixel_sum")
-    return pa.RecordBatch.from_arrays(cols, names=names)
+def list_array(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    """One list per array, of its values in row-major order."""
+    offsets = np.cumsum([0, *(array.size for array in arrays)]).astype(np.int32)
+    values = np.concatenate([array.ravel() for array in arrays]) if arrays else np.zeros(0)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
+
+
+# What can be made of a batch of maps: name, Spark type and function.
+MAP_COLUMNS = {
+    "contact_map": (T.ArrayType(T.DoubleType()), lambda maps: list_array(maps, pa.float64())),
+    "pixels": (T.ArrayType(T.IntegerType()), lambda maps: list_array([gray_values(m) for m in maps], pa.int32())),
+    "pixel_sum": (T.LongType(), lambda maps: pa.array([int(gray_values(m).sum(dtype=np.int64)) for m in maps], pa.int64())),
+    "png": (T.BinaryType(), lambda maps: pa.array([encode_gray_png(len(m), gray_values(m)) for m in maps], pa.binary())),
+}
 
 
 def by_map_size(batch: pa.RecordBatch, residues: str, cells: int = MAP_CELLS) -> Iterator[pa.RecordBatch]:
@@ -116,28 +110,38 @@ def by_map_size(batch: pa.RecordBatch, residues: str, cells: int = MAP_CELLS) ->
         first, base = last, int(ends[last - 1])
 
 
-def contact_maps_arrow(df: DataFrame, residues: str = "residues", cutoff: float = 25.5,
-                       with_pixels: bool = False, scale: float = 10.0) -> DataFrame:
-    """Replace the residue array by n and the contact map (optionally pixels and their sum).
+def from_maps(df: DataFrame, columns: dict[str, tuple[T.DataType, Callable[[list[np.ndarray]], pa.Array]]],
+              residues: str = "residues", weight: Callable[[np.ndarray], np.ndarray] = contact_weight) -> DataFrame:
+    """Replace the residue array by n and by columns computed from the structures' contact maps.
 
-    Each structure's map is one vectorized NumPy kernel over an Arrow batch.
-    Batches are split by the size of their maps, so a task's memory does not
-    grow with the number of long proteins it holds.  The result equals the built-in ``transform`` form bit for bit.
-    """
+    Each column is a Spark type and a function from a list of n x n maps to an
+    Arrow array.  Batches are split by the size of their maps, so a task's memory
+    does not grow with the number of long proteins it holds, and maps that are
+    not asked for never leave the task."""
     keep = [c for c in df.columns if c != residues]
-    fields = [df.schema[c] for c in keep] + [
-        T.StructField("n", T.IntegerType()),
-        T.StructField("contact_map", T.ArrayType(T.DoubleType()))]
-    if with_pixels:
-        fields.append(T.StructField("pixels", T.ArrayType(T.IntegerType())))
-        fields.append(T.StructField("pixel_sum", T.LongType()))
+    schema = T.StructType([df.schema[c] for c in keep] + [T.StructField("n", T.IntegerType())]
+                          + [T.StructField(name, kind) for name, (kind, _) in columns.items()])
 
     def run(batches):
         for batch in batches:
             for part in by_map_size(batch, residues):
-                yield _contact_batch(part, keep, residues, cutoff, with_pixels, scale)
+                offsets = part.column(residues).offsets.to_numpy()
+                atoms = part.column(residues).values
+                xyz = np.stack([atoms.field(axis).to_numpy(zero_copy_only=False) for axis in "xyz"])
+                maps = [weight(distances(xyz[:, a:b])) for a, b in zip(offsets, offsets[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in keep), pa.array(np.diff(offsets), pa.int32()), *(make(maps) for _, make in columns.values())],
+                    names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
+def contact_maps_arrow(df: DataFrame, residues: str = "residues", weight: Callable[[np.ndarray], np.ndarray] = contact_weight,
+                       columns: Sequence[str] = ("contact_map",)) -> DataFrame:
+    """Replace the residue array by n and the named ones of MAP_COLUMNS.
 
-    return df.mapInArrow(run, T.StructType(fields))
+    The result equals the built-in ``transform`` form bit for bit."""
+    return from_maps(df, {name: MAP_COLUMNS[name] for name in columns}, residues, weight)
 
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))

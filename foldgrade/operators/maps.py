@@ -7,18 +7,16 @@ map of a structure is computed inside its row from the sorted residue array
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.functions import codec
-from foldgrade.functions.gray import GRAY_SCALE, gray_pixels
+from foldgrade.functions.codec import CONTACT_CUTOFF
+from foldgrade.functions.gray import gray_pixels
 from foldgrade.functions.text import is_decimal, parse_decimal
 
-# Default contact weight: 25.5 A minus the C-alpha distance, floored at 0;
-# times 10 this fills the 8-bit gray range exactly.
-CONTACT_CUTOFF = 25.5
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -27,6 +25,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def default_weight(d: Column) -> Column:
+    """25.5 A minus the C-alpha distance, at least 0: times 10 this fills the 8-bit gray range exactly."""
     return F.greatest(F.lit(0.0), F.lit(CONTACT_CUTOFF) - d)
 
 
@@ -46,22 +45,20 @@ def contact_map_column(residues: Column,
 
 def with_contact_map(df: DataFrame, residues: str = "residues",
                      weight: Callable[[Column], Column] | None = None,
-                     with_pixels: bool = False) -> DataFrame:
-    """Add ``n`` and ``contact_map`` (and ``pixels``) and drop the residue array.
+                     columns: Sequence[str] = ("contact_map",)) -> DataFrame:
+    """Add ``n`` and the named ones of contact_map, pixels, pixel_sum and png, and drop the residue array.
 
     The default weight runs as one vectorized kernel per structure in Arrow
     batches; a custom ``Column -> Column`` weight runs as built-in nested
     ``transform`` expressions.  Both give identical values for the default.
     """
     if weight is None or weight is default_weight:
-        return codec.contact_maps_arrow(df, residues, CONTACT_CUTOFF, with_pixels, GRAY_SCALE)
-    out = df.withColumns({
-        "n": F.size(residues).cast("int"),
-        "contact_map": contact_map_column(F.col(residues), weight),
-    }).drop(residues)
-    if with_pixels:
-        out = with_pixels_column(out).withColumn("pixel_sum", pixel_sum(F.col("pixels")))
-    return out
+        return codec.contact_maps_arrow(df, residues, columns=columns)
+    out = with_contact_map_sql(df, residues, weight).drop(residues)
+    made = {"pixels": gray_pixels(F.col("contact_map")), "pixel_sum": pixel_sum(gray_pixels(F.col("contact_map"))),
+            "png": codec.gray_png(F.col("n"), gray_pixels(F.col("contact_map")))}
+    return out.select(*(c for c in out.columns if c != "contact_map"),
+                      *(made.get(name, F.col(name)).alias(name) for name in columns))
 
 
 def with_contact_map_sql(df: DataFrame, residues: str = "residues",
@@ -73,14 +70,6 @@ def with_contact_map_sql(df: DataFrame, residues: str = "residues",
     })
 
 
-def with_pixels_column(df: DataFrame) -> DataFrame:
-    return df.withColumn("pixels", gray_pixels(F.col("contact_map")))
-
-
-def with_pixels(df: DataFrame, matrix: str = "contact_map", out: str = "pixels") -> DataFrame:
-    return df.withColumn(out, gray_pixels(F.col(matrix)))
-
-
 def pixel_sum(pixels: Column) -> Column:
     return F.aggregate(pixels, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
 

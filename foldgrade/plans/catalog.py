@@ -64,7 +64,7 @@ h AS (
 r AS (
   SELECT *,
          CASE WHEN regexp_full_match(tok, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-                OR regexp_full_match(tok, '[+-]?[nN][aA][nN]')
+                OR regexp_full_match(tok, '[nN][aA][nN]')
               THEN TRY_CAST(tok AS DOUBLE) END AS score
   FROM h)
 """

@@ -9,8 +9,7 @@ computed right before the write.
 
 from __future__ import annotations
 
-import logging
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +20,17 @@ from foldgrade.operators.labels import quality_label, split_of
 from foldgrade.plans import catalog as catalog_sql
 from foldgrade.plans import common
 from foldgrade.plans import labels as labels_sql
-from foldgrade.session import checkpoint_dir, stored
+from foldgrade.session import checkpoint_dir, qualified, stored
 from foldgrade.sources import images as I
+from foldgrade.sources.files import write_files
 from foldgrade.sources.tables import tables_version
 
-log = logging.getLogger(__name__)
-
 _EXPORTS: dict[tuple[str, str], str] = {}
 
 
 def artifacts_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A stable folder for what is derived from the present content of one set of input tables."""
-    base = re.sub("^file:/+", "file:///", checkpoint_dir(spark)).rstrip("/")
-    return f"{base}/foldgrade/{tables_version(spark, tables_dir)}/{name}"
+    return f"{qualified(spark, checkpoint_dir(spark)).rstrip('/')}/foldgrade/{tables_version(spark, tables_dir)}/{name}"
 
 
 def export_reason():
@@ -50,7 +47,7 @@ def image_export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_images(spark: SparkSession, tables_dir: str, root: str) -> None:
-    """Write the labelled images of every exportable catalog row under root."""
+    """Write the labelled images of every exportable catalog row under root, a new folder."""
     rows = (common.narrow_catalog(spark, tables_dir).where(export_reason().isNull())
             .withColumns({"split": split_of(F.col("candidate_id")),
                           "label": quality_label(F.col("score"))}))
@@ -60,31 +57,33 @@ def export_images(spark: SparkSession, tables_dir: str, root: str) -> None:
                      .agg(F.min("path").alias("path")), "image-names")
     residues = common.residues(spark, tables_dir, winners.select("path"))
     images = (winners.join(residues, "path")
-              .transform(lambda df: M.with_contact_map(df, with_pixels=True)))
-    folder = F.concat(F.lit("split="), F.col("split"), F.lit("/label="), F.col("label").cast("string"))
-    I.write_pngs(images, root, folder=folder, name=F.col("candidate_id"))
+              .transform(lambda df: M.with_contact_map(df, columns=["png"])))
+    write_files(images, root, F.format_string("split=%s/label=%d/%s", "split", "label", "candidate_id"), F.col("png"))
 
 
-def ensure_export(spark: SparkSession, tables_dir: str) -> str:
-    """The export folder of these tables, written once per session."""
+def ensure_export(spark: SparkSession, tables_dir: str, again: bool = False) -> str:
+    """The export folder of these tables, written once per session, or once more."""
     key = (spark.sparkContext.applicationId, tables_version(spark, tables_dir))
-    if key not in _EXPORTS:
-        root = artifacts_dir(spark, tables_dir, "images")
+    if again or key not in _EXPORTS:
+        root = artifacts_dir(spark, tables_dir, f"images-{uuid.uuid4().hex[:12]}")
         export_images(spark, tables_dir, root)
         _EXPORTS[key] = root
     return _EXPORTS[key]
 
 
 def scan_images(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded images under a split=/label= tree; undecodable files are logged and dropped."""
-    df = I.read_images(spark, root, keep_invalid=True)
-    bad = df.where(~F.col("valid")).count()
-    if bad:
-        log.warning("%d files under %s do not decode as images", bad, root)
-    return (df.where(F.col("valid"))
-            .select(F.col("file_name").alias("candidate_id"), "split",
-                    F.col("label").cast("int").alias("label"),
-                    "height", "width", "n_channels", "data"))
+    """Decoded images under a split=/label= tree, without files that do not decode; no rows for an empty tree."""
+    df = I.read_images(spark, root)
+    # Without a file there is no folder that could give these columns.
+    df = df.withColumns({name: F.lit(None).cast("string") for name in ("split", "label") if name not in df.columns})
+    return df.select(F.col("file_name").alias("candidate_id"), "split",
+                     F.col("label").cast("int").alias("label"),
+                     "height", "width", "n_channels", "data")
+
+
+def undecoded_images(spark: SparkSession, root: str) -> DataFrame:
+    """file_name of every file of the tree that is no image."""
+    return I.read_images(spark, root, keep_invalid=True).where(~F.col("valid")).select("file_name")
 
 
 def exported_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,10 +92,7 @@ def exported_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_training_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one PNG per (split, label, id) and list the files as read back."""
-    root = artifacts_dir(spark, tables_dir, "images")
-    export_images(spark, tables_dir, root)
-    _EXPORTS[(spark.sparkContext.applicationId, tables_version(spark, tables_dir))] = root
-    return scan_images(spark, root).select(
+    return scan_images(spark, ensure_export(spark, tables_dir, again=True)).select(
         "split", "label", "candidate_id", "height", "width",
         codec.byte_sum(F.col("data")).alias("pixel_sum"))
 
@@ -112,8 +108,7 @@ IMAGE_EXPORT_REJECTS_SQL = catalog_sql.STRUCTURE_CTES + """
   SELECT candidate_id, is_native, score,
     CASE WHEN """ + labels_sql.SPLIT_SQL + """ IS NULL THEN 'no_split'
          WHEN """ + labels_sql.LABEL_SQL + """ IS NULL THEN 'no_label'
-         WHEN candidate_id = '' OR candidate_id IN ('.', '..') OR contains(candidate_id, '/')
-              OR contains(candidate_id, '\\') THEN 'bad_id' END AS reason
+         WHEN candidate_id = '' OR candidate_id IN ('.', '..') OR contains(candidate_id, '/') THEN 'bad_id' END AS reason
   FROM catalog)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
@@ -125,7 +120,7 @@ EXPORT_TRAINING_IMAGES_SQL = catalog_sql.STRUCTURE_CTES + """
 exported AS (
   SELECT split, label, candidate_id, min(path) AS path FROM labelled
   WHERE split IS NOT NULL AND label IS NOT NULL AND candidate_id <> '' AND candidate_id NOT IN ('.', '..')
-    AND NOT contains(candidate_id, '/') AND NOT contains(candidate_id, '\\')
+    AND NOT contains(candidate_id, '/')
   GROUP BY split, label, candidate_id),
 sums AS (
   SELECT path, CAST(sum(CASE WHEN isnan(CAST(w * 10 AS FLOAT)) THEN 0 ELSE CAST(floor(least(CAST(255 AS FLOAT),

@@ -77,7 +77,7 @@ EXPORTED_CTES = catalog_sql.STRUCTURE_CTES + """
 exported AS (
   SELECT split, label, candidate_id, min(path) AS path FROM labelled
   WHERE split IS NOT NULL AND label IS NOT NULL AND candidate_id <> '' AND candidate_id NOT IN ('.', '..')
-    AND NOT contains(candidate_id, '/') AND NOT contains(candidate_id, '\\')
+    AND NOT contains(candidate_id, '/')
   GROUP BY split, label, candidate_id),
 stand_in AS (
   SELECT candidate_id, label,

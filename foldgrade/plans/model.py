@@ -119,7 +119,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classifier_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted class of every listed structure's gray image, reported or not."""
     model = load_model(spark, tables_dir)
-    maps = contact_maps(spark, tables_dir, with_pixels=True).select("path", "candidate_id", "n", "pixels")
+    maps = contact_maps(spark, tables_dir, "pixels")
     return ML.predict(model, maps).select("path", "candidate_id",
                                           F.col("prediction").cast("int").alias("prediction"))
 

@@ -44,13 +44,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The full URI of a folder; without a scheme it belongs to the session's default file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:///", files.makeQualified(path).toString())
+
+
 def new_folder(spark: SparkSession, folder: str) -> str:
     """Make a folder that the session's file system removes when the application ends; returns its full URI."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files.mkdirs(path)
     files.deleteOnExit(path)
-    return re.sub("^file:/+", "file:///", files.makeQualified(path).toString())
+    return qualified(spark, folder)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

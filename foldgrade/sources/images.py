@@ -1,75 +1,16 @@
-"""Gray image files: write one PNG per row from executors, read folders back.
-
-Writes run inside Spark tasks (``mapInArrow``), each file first to a hidden
-temporary name in its target folder and then moved into place, so a retried
-or speculative task rewrites the same bytes under the same name and a reader
-never sees a half-written file.  File names are checked: an empty name, '.',
-'..' or a name with a path separator is refused.  No access-control settings
-are applied; files inherit the folder's permissions.
-"""
+"""Gray image files: names that may be written, and folders read back."""
 
 from __future__ import annotations
 
-import sys
-import uuid
-from typing import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from foldgrade.functions.codec import encode_gray_png
-
-WRITTEN_SCHEMA = "folder string, name string, bytes long"
-
 
 def bad_name(name: Column) -> Column:
     return (name.isNull() | (name == "") | (name == ".") | (name == "..")
             | name.contains("/"))
 
 
-def _writer(root: str):
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(root.replace("s3a://", "s3://")) if "://" in root else (pafs.LocalFileSystem(), root)
-        made: set[str] = set()
-        for batch in batches:
-            cols = batch.to_pydict()
-            out_folder, out_name, out_bytes = [], [], []
-            for folder, name, side, pixels in zip(cols["_folder"], cols["_name"], cols["n"], cols["pixels"]):
-                if not name or name in (".", "..") or "/" in name:
-                    raise ValueError(f"refusing image name {name!r}")
-                target_dir = f"{base}/{folder}" if folder else base
-                if target_dir not in made:
-                    filesystem.create_dir(target_dir, recursive=True)
-                    made.add(target_dir)
-                data = encode_gray_png(int(side), pixels)
-                tmp = f"{target_dir}/.{name}.{uuid.uuid4().hex}.tmp"
-                with filesystem.open_output_stream(tmp) as out:
-                    out.write(data)
-                filesystem.move(tmp, f"{target_dir}/{name}")
-                out_folder.append(folder)
-                out_name.append(name)
-                out_bytes.append(len(data))
-            yield pa.RecordBatch.from_pydict(
-                {"folder": out_folder, "name": out_name, "bytes": out_bytes},
-                schema=pa.schema([("folder", pa.string()), ("name", pa.string()), ("bytes", pa.int64())]))
-    return write
-
-
-def write_pngs(df: DataFrame, root: str, folder: Column, name: Column) -> DataFrame:
-    """Write one PNG per row of (n, pixels) to root/<folder>/<name>; returns the count.
-
-    Rows must already be filtered of bad names (``bad_name``); a bad name that
-    reaches the writer fails the job instead of writing outside its folder.
-    """
-    rows = df.select(folder.alias("_folder"), name.alias("_name"), "n", "pixels")
-    written = rows.mapInArrow(_writer(root), WRITTEN_SCHEMA)
-    return written.agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes")).collect()[0]
-
-
 def decode_origin_name(origin: Column) -> Column:
     """File name of an image origin with percent-encoding undone ('+' kept)."""
     return F.url_decode(F.replace(F.substring_index(origin, "/", -1), F.lit("+"), F.lit("%2B")))
@@ -91,7 +32,3 @@ def read_images(spark: SparkSession, root: str, keep_invalid: bool = False) -> D
         img["nChannels"].alias("n_channels"), img["mode"].alias("mode"), img["data"].alias("data"),
         (img["height"] >= 0).alias("valid"), *extra)
 
-
-# Functions of this module run inside Spark tasks; ship them by value so that
-# executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -89,7 +89,7 @@ def test_contact_map_example(spark):
         [("p", [(2, 3.0, 4.0, 0.0), (1, 0.0, 0.0, 0.0)])],
         "path string, residues array<struct<residue_no:int,x:double,y:double,z:double>>")
     res = res.select("path", F.array_sort("residues").alias("residues"))
-    fast = res.transform(lambda df: M.with_contact_map(df, with_pixels=True)).collect()[0]
+    fast = res.transform(lambda df: M.with_contact_map(df, columns=["contact_map", "pixels", "pixel_sum"])).collect()[0]
     assert fast["n"] == 2 and fast["contact_map"] == [25.5, 20.5, 20.5, 25.5]
     assert fast["pixels"] == [255, 205, 205, 255] and fast["pixel_sum"] == 920
     slow = res.transform(M.with_contact_map_sql).collect()[0]

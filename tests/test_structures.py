@@ -108,9 +108,9 @@ def test_pack_unpack_round_trip(spark):
 
 
 def test_png_round_trip(spark, tmp_path):
-    from foldgrade.sources import images as I
+    from foldgrade.sources import files, images as I
     df = spark.createDataFrame([("x+y", 2, [0, 12, 128, 255])], "name string, n int, pixels array<int>")
-    I.write_pngs(df, str(tmp_path), folder=F.lit("split=test/label=4"), name=F.col("name"))
+    files.write_files(df, str(tmp_path), F.concat(F.lit("split=test/label=4/"), "name"), codec.gray_png(F.col("n"), F.col("pixels")))
     row = I.read_images(spark, str(tmp_path)).collect()[0]
     assert (row["file_name"], row["height"], row["width"], row["n_channels"], row["mode"]) == ("x+y", 2, 2, 1, 0)
     assert bytes(row["data"]) == bytes([0, 12, 128, 255])
