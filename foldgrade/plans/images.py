@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from foldgrade.functions import codec
 from foldgrade.operators import maps as M
 from foldgrade.operators.labels import quality_label, split_of
+from foldgrade.operators.networks import with_network_features
 from foldgrade.plans import catalog as catalog_sql
 from foldgrade.plans import common
 from foldgrade.plans import labels as labels_sql
 from foldgrade.session import checkpoint_dir, qualified, stored
 from foldgrade.sources import images as I
 from foldgrade.sources.files import write_files
-from foldgrade.sources.tables import tables_version
+from foldgrade.sources.tables import read_table, tables_version
 
 _EXPORTS: dict[tuple[str, str], str] = {}
 
@@ -102,6 +103,13 @@ def image_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exported_files(spark, tables_dir)
 
 
+def pretrained_image_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of every exported image, by the stored image network of the first name."""
+    network = read_table(spark, tables_dir, "image_networks").orderBy("name").select("model").first()["model"]
+    images = exported_files(spark, tables_dir).select("candidate_id", "split", "label", "height", "data")
+    return with_network_features(images, bytes(network)).drop("height")
+
+
 # DuckDB SQL stating the expected result: catalog rows that get no image, with the first reason that applies.
 IMAGE_EXPORT_REJECTS_SQL = catalog_sql.STRUCTURE_CTES + """
 , r AS (

@@ -32,12 +32,18 @@ CONTACT_TEXT = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+IMAGE_NETWORKS = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("model", T.BinaryType()),
+])
+
 INPUTS = {
     "model_keys": MODEL_KEYS,
     "native_keys": NATIVE_KEYS,
     "structure_lines": STRUCTURE_LINES,
     "gdt_reports": GDT_REPORTS,
     "contact_text": CONTACT_TEXT,
+    "image_networks": IMAGE_NETWORKS,
 }
 
 # The stored candidate catalog (one row per model pair or native).
