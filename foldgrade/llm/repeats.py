@@ -84,7 +84,7 @@ def find_runs(texts: pa.Array, ids: np.ndarray) -> Runs:
     new = np.flatnonzero((np.diff(valid, prepend=-2) != 1) | np.append(True, sample[1:] != sample[:-1])[:len(valid)])
     first = valid[new]
     document = ids[np.searchsorted(text_starts, first, "right") - 1]
-    return Runs(data, text_starts, sums, first, np.diff(np.append(new, len(valid))), sample[new], document)
+    return Runs(data, text_starts, sums, first, np.diff(np.append(new, len(valid))), mix(sample[new]), document)
 
 
 def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
@@ -94,12 +94,12 @@ def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
 
 
 def combined(keys: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
-    """Distinct keys with the least and greatest document that has them."""
+    """Distinct keys with the least document that has them, and how far above it the greatest is."""
     order = np.lexsort((documents, keys))
     keys, documents = keys[order], documents[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     last = np.append(first[1:], len(keys)) - 1
-    return pa.RecordBatch.from_pydict({"key": keys[first].view(np.int64), "low": documents[first], "high": documents[last[:len(first)]]})
+    return pa.RecordBatch.from_pydict({"key": keys[first].view(np.int64), "low": documents[first], "above": documents[last[:len(first)]] - documents[first]})
 
 
 def repeated(docs: DataFrame, name: Callable[[Runs], tuple[np.ndarray, np.ndarray]], folder: str, bits: int) -> KeyTable:
@@ -116,7 +116,9 @@ def repeated(docs: DataFrame, name: Callable[[Runs], tuple[np.ndarray, np.ndarra
         if size:
             yield combined(*map(np.concatenate, zip(*held)))
 
-    grouped = (docs.mapInArrow(emit, "key long, low long, high long").groupBy("key").agg(F.min("low").alias("value"), F.max("high").alias("high"))
+    # Dealt out before they are grouped: most names have one document, and a column of zeros takes no room in a shuffle.
+    grouped = (docs.mapInArrow(emit, "key long, low long, above long").repartition("key")
+               .groupBy("key").agg(F.min("low").alias("value"), F.max(F.col("low") + F.col("above")).alias("high"))
                .where("value < high").select("key", "value"))
     return key_table(grouped, folder, bits)
 
