@@ -32,7 +32,7 @@ from foldgrade.session import stored
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 50_000
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long")
 
 
@@ -53,9 +53,10 @@ class WordIds(dict):
         self.tokenizer, self.model, self.characters = tokenizer, tokenizer.model, byte_characters()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            return self[word[:-1]] + self[word[-1]]
-        if word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
+        letters = word[:-1] if word[-1] in ".," else word
+        if letters.isalpha() and letters == letters.lower() and unicodedata.is_normalized("NFC", letters):
+            if letters is not word:
+                return self[letters] + self[word[-1]]
             plain = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
             ids = [token.id for token in self.model.tokenize(plain)]
         else:
@@ -70,7 +71,7 @@ class WordIds(dict):
     def encode(self, text: str) -> bytes:
         if "<|" not in text and "\u03a3" not in text and unicodedata.is_normalized("NFC", text):
             text = text.lower()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join(self[word] for word in text.replace("\n", " ").split(" ") if word)
 
 
 _encoders: dict[str, WordIds] = {}
