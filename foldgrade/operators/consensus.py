@@ -8,6 +8,9 @@ of residue pairs are added up by Spark, and the mean returns to every block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -89,3 +92,38 @@ def rank_by_consensus(models: DataFrame, block_models: int = BLOCK_MODELS) -> Da
     return (blocks.drop("residues", "block").join(deviations, "path")
             .select("path", *TARGET, "candidate_id", "models", F.round("deviation", 6).alias("deviation"))
             .withColumn("rank", F.row_number().over(order)))
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds each model's difference from the pick beside it to the smallest one so far."""
+    for batch in batches:
+        found = []
+        for model, pick, nearest in zip(structures(batch["residues"]), structures(batch["picked_residues"]), batch["nearest_difference"].to_pylist()):
+            _, own, other = np.intersect1d(model[0], pick[0], assume_unique=True, return_indices=True)
+            if len(own) > 1:
+                apart = np.abs(contact_weight(distances(model[1][own].T)) - contact_weight(distances(pick[1][other].T)))
+                apart = round(float(apart[np.triu_indices(len(own), 1)].mean()), 6)
+                nearest = apart if nearest is None else min(nearest, apart)
+            found.append(nearest)
+        kept = [name for name in batch.schema.names if name not in ("picked_residues", "nearest_difference")]
+        yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), pa.array(found, pa.float64())], [*kept, "nearest_difference"])
+
+
+def shortlist(ranked: DataFrame, residues: DataFrame, k: int = 5, least_difference: float = 0.5) -> DataFrame:
+    """Per target, up to `k` models by rank that differ by `least_difference` from every one picked before.
+
+    There is a pass for each pick: all models of all targets are compared with
+    their target's latest pick where they lie, and those too like it are dropped."""
+    left = (ranked.select("path", *TARGET, "candidate_id", F.col("rank").alias("consensus_rank")).join(residues, "path")
+            .withColumn("nearest_difference", F.lit(None).cast("double")))
+    picks = []
+    for pick in range(1, k + 1):
+        left = stored(left, f"models-before-pick-{pick}")
+        first = left.groupBy(*TARGET).agg(F.min("consensus_rank").alias("consensus_rank"))
+        picked = left.join(first, [*TARGET, "consensus_rank"])
+        picks.append(picked.select("path", *TARGET, "candidate_id", F.lit(pick).alias("pick"), "consensus_rank", "nearest_difference"))
+        beside = picked.select(*(F.col(name).alias(name) for name in TARGET), F.col("consensus_rank").alias("picked_rank"),
+                               F.col("residues").alias("picked_residues"))
+        others = left.join(beside, TARGET).where(F.col("consensus_rank") > F.col("picked_rank")).select(*left.columns, "picked_residues")
+        left = others.mapInArrow(_differences, left.schema).where(F.coalesce(F.col("nearest_difference") >= least_difference, F.lit(True)))
+    return reduce(DataFrame.unionByName, picks)

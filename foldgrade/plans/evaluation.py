@@ -52,3 +52,9 @@ def model_selection_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 def residue_error_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stretches of each target that models get wrong, from the distances that reports list."""
     return E.residue_errors(read_table(spark, tables_dir, "gdt_reports"))
+
+
+def shortlist_distinct_models(spark: SparkSession, tables_dir: str, k: int = 5, least_difference: float = 0.5) -> DataFrame:
+    """For each target, the few most promising models that really differ."""
+    models = stored(models_with_residues(spark, tables_dir), "models")
+    return C.shortlist(C.rank_by_consensus(models), models.select("path", "residues"), k, least_difference)
