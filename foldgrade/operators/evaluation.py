@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldgrade.functions import superposition as S
+from foldgrade.functions.superposition import GDT_CUTOFFS, local_scores, structures, superposed_distances
 from foldgrade.functions.text import WHITESPACE_CLASS, segments
 
 LEAST_SHARED = 3
@@ -42,16 +42,16 @@ def with_natives(models: DataFrame, natives: DataFrame, residues: DataFrame) ->
 def _score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, common, rmsd, gdt = [], [], [], []
-        for row, (model, native) in enumerate(zip(S.structures(batch["residues"]), S.structures(batch["native_residues"]))):
+        for row, (model, native) in enumerate(zip(structures(batch["residues"]), structures(batch["native_residues"]))):
             shared, in_model, in_native = np.intersect1d(model[0], native[0], assume_unique=True, return_indices=True)
             if len(shared) < LEAST_SHARED:
                 continue
-            apart = S.superposed_distances(model[1][in_model], native[1][in_native])
+            apart = superposed_distances(model[1][in_model], native[1][in_native])
             error = float(np.sqrt((apart ** 2).mean()))
             rows.append(row)
             common.append(len(shared))
             rmsd.append(error if error >= LEAST_RMSD else 0.0)
-            gdt.append(100.0 * np.mean([(apart <= cutoff).sum() / len(native[0]) for cutoff in S.GDT_CUTOFFS]))
+            gdt.append(100.0 * np.mean([(apart <= cutoff).sum() / len(native[0]) for cutoff in GDT_CUTOFFS]))
         kept = batch.take(pa.array(rows, pa.int64()))
         yield pa.RecordBatch.from_pydict({
             "path": kept["path"], "native_path": kept["native_path"], "candidate_id": kept["candidate_id"],
@@ -65,8 +65,8 @@ def score_against_natives(pairs: DataFrame) -> DataFrame:
 
 def _residue_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, (model, native) in enumerate(zip(S.structures(batch["residues"]), S.structures(batch["native_residues"]))):
-            numbers, neighbours, score = S.local_scores(model, native)
+        for row, (model, native) in enumerate(zip(structures(batch["residues"]), structures(batch["native_residues"]))):
+            numbers, neighbours, score = local_scores(model, native)
             ids = batch.take(pa.array(np.full(len(numbers), row)))
             yield pa.RecordBatch.from_pydict({
                 "path": ids["path"], "native_path": ids["native_path"], "candidate_id": ids["candidate_id"],
