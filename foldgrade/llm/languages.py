@@ -25,7 +25,7 @@ BUCKETS = 1 << 16
 UNIT_WORDS = 8
 ROUNDS = 8
 PENALTY = 8.0
-MOST_LABELS = 256
+SCORED_CELLS = 1 << 23
 UNKNOWN = "und"
 RESULT = "doc_id long, held_out boolean, lang_pred string, score double, languages array<string>, shares array<double>"
 
@@ -68,13 +68,10 @@ def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from the columns text and lang; rows without either are passed over.
 
-    The model's size depends on the number of languages alone, at most 256."""
+    The model's size depends on the number of languages alone: 256 KB for each."""
     counted = (labelled.where("text is not null and lang is not null").select("text", "lang")
                .mapInArrow(count_trigrams, "lang string, bucket int, n long")
                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-    labels = labelled.where("text is not null and lang is not null").select("lang").distinct().limit(MOST_LABELS + 1).count()
-    if labels > MOST_LABELS:
-        raise ValueError(f"more than {MOST_LABELS} languages are labelled")
     found = counted.toPandas()
     names = sorted(found["lang"].unique())
     counts = np.full((BUCKETS, len(names)), 0.5)
@@ -93,10 +90,17 @@ def unit_likelihoods(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray,
     first = word[starts[:-1]]
     unit = (word - np.repeat(first, np.diff(starts))) // UNIT_WORDS
     new = np.flatnonzero((np.diff(unit, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
-    scores = np.zeros((len(data), len(model.names)), np.float32)
-    if len(data) > 2:
-        scores[:-2] = model.log_p[trigram_buckets(data)]
-    return np.add.reduceat(scores, new, axis=0).astype(np.float64), text[new]
+    code = np.append(trigram_buckets(data), [0, 0]) if len(data) > 2 else np.zeros(len(data), np.int64)
+    # Some million scores at a time, so that memory does not grow with text length times languages.
+    likelihoods, ends, done = np.empty((len(new), len(model.names))), np.append(new[1:], len(data)), 0
+    while done < len(new):
+        start = new[done]
+        more = max(done + 1, int(np.searchsorted(ends, start + SCORED_CELLS // len(model.names), "right")))
+        scores = model.log_p[code[start:ends[more - 1]]]
+        scores[max(0, len(data) - 2 - start):] = 0
+        likelihoods[done:more] = np.add.reduceat(scores, new[done:more] - start, axis=0)
+        done = more
+    return likelihoods, text[new]
 
 
 def fitted(relative: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.llm.elias_fano import EliasFano
+from foldgrade.sources.files import open_folder
 
 
 def save(folder: str, arrays: dict[str, np.ndarray]) -> str:
@@ -30,7 +31,7 @@ def save(folder: str, arrays: dict[str, np.ndarray]) -> str:
         at += len(parts[-1])
     head = json.dumps(places).encode()
     head += b" " * (-(len(head) + 1) % 8) + b"\n"
-    files, path = fs.FileSystem.from_uri(folder)
+    files, path = open_folder(folder)
     name = f"{uuid.uuid4().hex}.trie"
     with files.open_output_stream(f"{path}/{name}") as out:
         out.write(head)
@@ -42,7 +43,7 @@ def save(folder: str, arrays: dict[str, np.ndarray]) -> str:
 @cache
 def mapped(path: str) -> dict[str, np.ndarray]:
     """The arrays of a file, mapped into memory; a file of a remote store is copied to an unnamed local file first."""
-    files, name = fs.FileSystem.from_uri(path)
+    files, name = open_folder(path)
     if isinstance(files, fs.LocalFileSystem):
         data = np.memmap(name, np.uint8, "r")
     else:

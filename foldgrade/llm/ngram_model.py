@@ -33,7 +33,8 @@ END = np.uint64(0x5D588B656C078965)
 DISCOUNT = 0.6
 LONGEST_CONTEXT = 2
 SHARD_ROWS = 1_000_000
-CODES_PER_DECADE = 25
+# Probabilities are kept in 16 bits, rounded down: no context ever gives away more than it has.
+CODES_PER_DECADE = 4000
 COMBINED = 2_000_000
 FILES = "shard long, path string, n long, tokens long"
 PARTS = "shard long, size long, keys binary, counts binary"
@@ -65,7 +66,10 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Level:
-    """Successors of the level above; file i holds those of the contexts from place i * span to (i + 1) * span."""
+    """Successors of the level above; file i holds those of the contexts from place i * span to (i + 1) * span.
+
+    A successor's key is its file and, within it, context * words + rank; the last of
+    the `words` ranks stands for all words that the vocabulary lacks."""
 
     words: int
     span: int
@@ -73,16 +77,19 @@ class Level:
     firsts: tuple[int, ...]
     size: int
 
+    def keys(self, contexts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        return successor_keys(contexts, ranks, self.span, self.words)
+
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For (context, successor) keys: their place (or -1), own probability, and the weight left to shorter
-        contexts.  The key -1 has no context, which leaves all weight."""
-        distinct, inverse = np.unique(keys, return_inverse=True)
-        places, own, left = np.full(len(distinct), -1, np.int64), np.zeros(len(distinct)), np.ones(len(distinct))
-        width = self.span * self.words
-        edges = np.searchsorted(distinct, np.arange(len(self.paths) + 1) * width)
-        for i, (path, first, low, high) in enumerate(zip(self.paths, self.firsts, edges, edges[1:])):
+        """For keys of successors: their place (or -1), own probability, and the weight left to shorter contexts.
+        In file -1 are those without a known context, which leaves all weight."""
+        distinct, _, inverse = distinct_keys(keys)
+        size = distinct.shape[1]
+        places, own, left = np.full(size, -1, np.int64), np.zeros(size), np.ones(size)
+        edges = np.searchsorted(distinct[0], np.arange(len(self.paths) + 1))
+        for path, first, low, high in zip(self.paths, self.firsts, edges, edges[1:]):
             if path and low < high:
-                inside = distinct[low:high] - i * width
+                inside = distinct[1, low:high]
                 found = mapped_sequence(path).find(inside.view(np.uint64))
                 known = found >= 0
                 places[low:high][known] = first + found[known]
@@ -100,11 +107,11 @@ class Model:
 
 
 def coded(share: np.ndarray) -> np.ndarray:
-    """Probabilities as 8-bit steps of a logarithmic scale."""
-    return np.clip(np.rint(-CODES_PER_DECADE * np.log10(np.maximum(share, 1e-30))), 0, 255).astype(np.uint8)
+    """Probabilities as 16-bit steps of a logarithmic scale, the next lower one of each."""
+    return np.clip(np.ceil(-CODES_PER_DECADE * np.log10(np.maximum(share, 1e-16)) - 1e-6), 0, 65535).astype(np.uint16)
 
 
-SHARES = 10.0 ** (-np.arange(256) / CODES_PER_DECADE)
+SHARES = 10.0 ** (-np.arange(65536) / CODES_PER_DECADE)
 
 
 def decoded(codes: np.ndarray) -> np.ndarray:
@@ -151,9 +158,23 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from combined(with_ends(words) for words in texts_of(batches))
 
 
-def successor_keys(contexts: np.ndarray, ranks: np.ndarray, words: int) -> np.ndarray:
-    """The key of each token's rank after its context, or -1 where either is unknown."""
-    return np.where((contexts >= 0) & (ranks >= 0), contexts * words + ranks, -1)
+def successor_keys(contexts: np.ndarray, ranks: np.ndarray, span: int, words: int) -> np.ndarray:
+    """The key of each token after its context: file and place in it, as two rows; file -1 without a known context.
+
+    Two numbers, as the places of all pairs of words may pass 64 bits in a large corpus."""
+    inside = contexts % span * words + np.where(ranks < 0, words - 1, ranks)
+    return np.where(contexts >= 0, np.stack([contexts // span, inside]), np.array([[-1], [0]]))
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, how often each occurs, and where each given key is among them."""
+    order = np.lexsort(keys[::-1])
+    ordered = keys[:, order]
+    new = np.append(True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0))[:len(order)]
+    inverse = np.empty(len(order), np.int64)
+    inverse[order] = np.cumsum(new) - 1
+    first = np.flatnonzero(new)
+    return ordered[:, first], np.diff(np.append(first, len(order))), inverse
 
 
 def ranked(vocabulary: Vocabulary, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,25 +189,36 @@ def longer(places: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(starts, -1, np.append(-1, places[:-1]))
 
 
-def count_successors(model: Model, width: int):
-    """Counts of the keys of the model's next level, in compressed parts for files of `width` keys."""
+def count_successors(model: Model, span: int):
+    """Counts of the keys of the model's next level, in compressed parts for files of `span` contexts."""
 
     def keys_of(words: Words) -> np.ndarray:
         ranks, _, starts = ranked(model.vocabulary, words)
-        keys = successor_keys(ranks[:-1], ranks[1:], model.vocabulary.words)
+        contexts = ranks[:-1]
         for level in model.levels:
-            keys = successor_keys(longer(level.look_up(keys)[0], starts), ranks[1:], model.vocabulary.words)
-        return keys[keys >= 0]
+            contexts = longer(level.look_up(level.keys(contexts, ranks[1:]))[0], starts)
+        keys = successor_keys(contexts, ranks[1:], span, model.vocabulary.words + 1)
+        return keys[:, keys[0] >= 0]
+
+    def parts(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n, _ = distinct_keys(np.concatenate(held, axis=1))
+        shards, firsts = np.unique(keys[0], return_index=True)
+        ends = np.append(firsts[1:], len(n))
+        return pa.RecordBatch.from_pydict({
+            "shard": shards, "size": ends - firsts,
+            "keys": pa.array([pressed(np.diff(keys[1, a:b], prepend=0)) for a, b in zip(firsts, ends)], pa.binary()),
+            "counts": pa.array([pressed(n[a:b]) for a, b in zip(firsts, ends)], pa.binary())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in combined(keys_of(words) for words in texts_of(batches)):
-            keys, n = batch["key"].to_numpy(), batch["n"].to_numpy()
-            shards, firsts = np.unique(keys // width, return_index=True)
-            ends = np.append(firsts[1:], len(keys))
-            yield pa.RecordBatch.from_pydict({
-                "shard": shards, "size": ends - firsts,
-                "keys": pa.array([pressed(np.diff(keys[a:b], prepend=shard * width)) for shard, a, b in zip(shards, firsts, ends)], pa.binary()),
-                "counts": pa.array([pressed(n[a:b]) for a, b in zip(firsts, ends)], pa.binary())})
+        held, size = [], 0
+        for words in texts_of(batches):
+            held.append(keys_of(words))
+            size += held[-1].shape[1]
+            if size >= COMBINED:
+                yield parts(held)
+                held, size = [], 0
+        if size:
+            yield parts(held)
 
     return count
 
@@ -220,11 +252,9 @@ def learn_vocabulary(texts: DataFrame, folder: str) -> Vocabulary:
 
 def with_next_level(texts: DataFrame, model: Model, folder: str) -> Model:
     """The model with one level more, of all successors in the texts."""
-    words, contexts = max(1, model.vocabulary.words), model.levels[-1].size if model.levels else model.vocabulary.words
+    words, contexts = model.vocabulary.words + 1, model.levels[-1].size if model.levels else model.vocabulary.words
     shards = 1 + model.vocabulary.tokens // (2 * SHARD_ROWS)
     span = max(1, -(-contexts // shards))
-    if (shards + 1) * span * words >= 1 << 63:
-        raise ValueError("the corpus has too many distinct words and word pairs for 64-bit keys")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -237,12 +267,12 @@ def with_next_level(texts: DataFrame, model: Model, folder: str) -> Model:
                     size = len(parts[0][0])
         keys, n = summed(parts)
         context = keys // words
-        own = (n - DISCOUNT) / np.bincount(context, n, span)[context]
-        left = 1 - np.bincount(context, own, span)
-        path = save(folder, sequence_arrays(EliasFano.encode(keys.view(np.uint64))) | {"own": coded(own), "left": coded(left)})
+        own = coded((n - DISCOUNT) / np.bincount(context, n, span)[context])
+        left = coded(1 - np.bincount(context, decoded(own), span))
+        path = save(folder, sequence_arrays(EliasFano.encode(keys.view(np.uint64))) | {"own": own, "left": left})
         yield pa.RecordBatch.from_pydict({"shard": [row["shard"]], "path": [path], "n": [len(keys)], "tokens": [int(n.sum())]})
 
-    counted = texts.mapInArrow(count_successors(model, span * words), PARTS)
+    counted = texts.mapInArrow(count_successors(model, span), PARTS)
     files = {r.shard: r for r in counted.groupBy("shard").applyInArrow(build, FILES).collect()}
     sizes = [files[i].n if i in files else 0 for i in range(shards)]
     level = Level(words, span, tuple(files[i].path if i in files else None for i in range(shards)),
@@ -269,7 +299,7 @@ def score(model: Model):
                 base = (counts + 1) / total
                 chance, contexts = base, ranks[:-1]
                 for level in model.levels:
-                    places, own, left = level.look_up(successor_keys(contexts, ranks[1:], level.words))
+                    places, own, left = level.look_up(level.keys(contexts, ranks[1:]))
                     chance, contexts = own + left * chance, longer(places, begins)
                 starts = np.cumsum(words.counts + 1) - words.counts - 1
                 yield pa.RecordBatch.from_pydict({
