@@ -32,7 +32,7 @@ from foldgrade.session import stored
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 50_000
+CACHED_WORDS = 200_000
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long")
 
 

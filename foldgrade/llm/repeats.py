@@ -31,6 +31,8 @@ from foldgrade.session import work_dir
 WINDOW = 50
 SAMPLE = 20
 SHARD_BYTES = 64 << 20
+# Text looked at at a time: its hashes stay in the processor's cache.
+PART_BYTES = 1 << 18
 COMBINED = 2_000_000
 NO_ID = np.iinfo(np.int64).min
 NOWHERE = np.iinfo(np.int64).max
@@ -89,7 +91,7 @@ def find_runs(texts: pa.Array, ids: np.ndarray) -> Runs:
 
 def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
     for batch in batches:
-        for first, texts in slices(batch["text"]):
+        for first, texts in slices(batch["text"], PART_BYTES):
             yield find_runs(texts, batch["doc_id"].slice(first, len(texts)).to_numpy(zero_copy_only=False))
 
 
@@ -135,18 +137,19 @@ class Rounds:
         at = np.flatnonzero(self.samples.look_up(runs.sample, NOWHERE) != NOWHERE)
         return runs.whole()[at], runs.document[at]
 
-    def decided(self, runs: Runs) -> tuple[np.ndarray, np.ndarray]:
-        """Runs that an earlier document has as a whole, and runs that it may have in part or lend to later ones."""
+    def decided(self, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs that an earlier document has as a whole, runs that it may have in part or lend to later ones, and the
+        earliest document with each run's sample."""
         earliest = self.samples.look_up(runs.sample, NOWHERE)
         shared = np.flatnonzero(earliest != NOWHERE)
         whole = np.zeros(len(runs.first), bool)
         whole[shared] = self.wholes.look_up(runs.whole()[shared], NOWHERE) < runs.document[shared]
-        return whole, (earliest != NOWHERE) & ~whole
+        return whole, (earliest != NOWHERE) & ~whole, earliest
 
     def edge_samples(self, runs: Runs) -> tuple[np.ndarray, np.ndarray]:
         """Samples of undecided runs that an earlier document shares, each under two documents so that none is unique."""
-        _, part = self.decided(runs)
-        at = np.flatnonzero(part & (self.samples.look_up(runs.sample, NOWHERE) < runs.document))
+        _, part, earliest = self.decided(runs)
+        at = np.flatnonzero(part & (earliest < runs.document))
         return np.tile(runs.sample[at], 2), np.repeat(np.array([0, 1]), len(at))
 
     def edge_windows(self, runs: Runs) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +157,7 @@ class Rounds:
         return runs.names(runs.windows(at), WINDOW), np.repeat(runs.document[at], runs.count[at])
 
     def open_runs(self, runs: Runs) -> tuple[np.ndarray, np.ndarray]:
-        whole, part = self.decided(runs)
+        whole, part, _ = self.decided(runs)
         at = np.flatnonzero(part)
         return np.flatnonzero(whole), at[self.edges.look_up(runs.sample[at], NOWHERE) != NOWHERE]
 
@@ -162,7 +165,7 @@ class Rounds:
 def cut(rounds: Rounds, windows: KeyTable):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in slices(batch["text"]):
+            for first, texts in slices(batch["text"], PART_BYTES):
                 ids = batch["doc_id"].slice(first, len(texts))
                 runs = find_runs(texts, ids.to_numpy(zero_copy_only=False))
                 whole, part = rounds.open_runs(runs)
