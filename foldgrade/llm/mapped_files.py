@@ -65,6 +65,19 @@ def mapped_sequence(path: str) -> EliasFano:
     return EliasFano(a["low"], a["high"], a["zeros"], int(a["shape"][0]), int(a["shape"][1]))
 
 
+def key_marks(keys: np.ndarray) -> np.ndarray:
+    """A bit for the lower bits of each key, among 16 bits a key at least."""
+    marks = np.zeros(max(8, 1 << (16 * len(keys)).bit_length()), np.uint8)
+    marks[(keys & np.uint64(len(marks) - 1)).astype(np.int64)] = 1
+    return np.packbits(marks, bitorder="little")
+
+
+def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Places of the keys that may be in a table with these marks: all that are, and few others."""
+    bit = keys & np.uint64(8 * len(marks) - 1)
+    return np.flatnonzero((marks[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
+
+
 @dataclass(frozen=True)
 class KeyTable:
     """A map from 64-bit keys to numbers, in files by the keys' upper bits."""
@@ -74,14 +87,18 @@ class KeyTable:
 
     def look_up(self, keys: np.ndarray, missing: int) -> np.ndarray:
         """The number of each key, or `missing`."""
-        distinct, inverse = np.unique(keys, return_inverse=True)
-        found = np.full(len(distinct), missing, np.int64)
-        edges = np.searchsorted(distinct >> np.uint64(64 - self.bits), np.arange(len(self.paths) + 1, dtype=np.uint64))
-        for path, low, high in zip(self.paths, edges, edges[1:]):
-            if path and low < high:
-                at = mapped_sequence(path).find(distinct[low:high])
-                found[low:high][at >= 0] = mapped(path)["values"][at[at >= 0]]
-        return found[inverse]
+        found = np.full(len(keys), missing, np.int64)
+        shards = keys >> np.uint64(64 - self.bits)
+        order = np.argsort(shards.astype(np.min_scalar_type(1 << self.bits)), kind="stable")
+        firsts = np.flatnonzero(np.diff(shards[order].view(np.int64), prepend=-1))
+        for first, last in zip(firsts, np.append(firsts[1:], len(keys))):
+            if path := self.paths[int(shards[order[first]])]:
+                table = mapped(path)
+                likely = order[first:last][marked(table["marks"], keys[order[first:last]])]
+                at = np.minimum(np.searchsorted(table["keys"], keys[likely]), len(table["keys"]) - 1)
+                same = table["keys"][at] == keys[likely]
+                found[likely[same]] = table["values"][at[same]]
+        return found
 
 
 def key_table(rows: DataFrame, folder: str, bits: int) -> KeyTable:
@@ -90,7 +107,7 @@ def key_table(rows: DataFrame, folder: str, bits: int) -> KeyTable:
     def build(part: pa.Table) -> pa.Table:
         keys = part["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        path = save(folder, sequence_arrays(EliasFano.encode(keys[order])) | {"values": part["value"].to_numpy()[order]})
+        path = save(folder, {"keys": keys[order], "values": part["value"].to_numpy()[order], "marks": key_marks(keys)})
         return pa.table({"shard": part["shard"][:1], "path": [path]})
 
     files = dict(rows.withColumn("shard", F.shiftrightunsigned("key", 64 - bits)).groupBy("shard")

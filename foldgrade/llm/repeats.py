@@ -30,6 +30,7 @@ from foldgrade.session import work_dir
 
 WINDOW = 50
 SAMPLE = 20
+BLOCK = 1 << 14
 SHARD_BYTES = 64 << 20
 COMBINED = 2_000_000
 NO_ID = np.iinfo(np.int64).min
@@ -63,28 +64,42 @@ class Runs:
         return np.repeat(self.first[runs] - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
-def find_runs(texts: pa.Array, ids: np.ndarray) -> Runs:
-    data, text_starts = joined_bytes(texts)
-    up, down = powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    least = (sums[SAMPLE:] - sums[:-SAMPLE]) * down[:max(0, len(sums) - SAMPLE)]
+def least_samples(sums: np.ndarray, down: np.ndarray, low: int, high: int) -> np.ndarray:
+    """The least hash of a 20-byte string inside each window that starts at low to high."""
+    end = high + WINDOW - SAMPLE
+    least = (sums[low + SAMPLE:end + SAMPLE] - sums[low:end]) * down[low:end]
     width, wanted = 1, WINDOW - SAMPLE + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
+    return least
+
+
+def find_runs(texts: pa.Array, ids: np.ndarray) -> Runs:
+    data, text_starts = joined_bytes(texts)
+    up, down = powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(np.multiply(data + np.uint8(1), up[:-1], out=sums[1:]), out=sums[1:])
     lengths = np.diff(text_starts) - 1
     full = np.flatnonzero(lengths >= WINDOW)
-    edges = np.zeros(len(data) + 1, np.int8)
-    edges[text_starts[full]] = 1
-    edges[text_starts[full] + lengths[full] - WINDOW + 1] = -1
-    valid = np.flatnonzero(np.cumsum(edges, dtype=np.int8)[:len(least)])
-    sample = least[valid]
-    new = np.flatnonzero((np.diff(valid, prepend=-2) != 1) | np.append(True, sample[1:] != sample[:-1])[:len(valid)])
-    first = valid[new]
-    document = ids[np.searchsorted(text_starts, first, "right") - 1]
-    return Runs(data, text_starts, sums, first, np.diff(np.append(new, len(valid))), mix(sample[new]), document)
+    starts, ends = text_starts[full], text_starts[full] + lengths[full] - WINDOW + 1
+    new = np.zeros(max(0, len(data) - WINDOW + 1), bool)
+    new[starts] = True
+    # The windows of a block stay in the processor's cache; a run goes on across blocks.
+    firsts, samples, last = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], np.zeros(1, np.uint64)
+    for low in range(0, len(new), BLOCK):
+        least = least_samples(sums, down, low, min(low + BLOCK, len(new)))
+        at = np.flatnonzero(new[low:low + BLOCK] | (least != np.concatenate([last, least[:-1]])))
+        firsts.append(at + low)
+        samples.append(least[at])
+        last = least[-1:]
+    first, sample = np.concatenate(firsts), np.concatenate(samples)
+    text = np.searchsorted(starts, first, "right") - 1
+    inside = np.flatnonzero((text >= 0) & (first < np.append(ends, 0)[text]))
+    text, following = text[inside], np.append(first[1:], len(new))[inside]
+    first = first[inside]
+    return Runs(data, text_starts, sums, first, np.minimum(following, ends[text]) - first, mix(sample[inside]), ids[full[text]])
 
 
 def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
@@ -95,11 +110,12 @@ def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
 
 def combined(keys: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
     """Distinct keys with the least document that has them, and how far above it the greatest is."""
-    order = np.lexsort((documents, keys))
+    order = np.argsort(keys)
     keys, documents = keys[order], documents[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-    last = np.append(first[1:], len(keys)) - 1
-    return pa.RecordBatch.from_pydict({"key": keys[first].view(np.int64), "low": documents[first], "above": documents[last[:len(first)]] - documents[first]})
+    low = np.minimum.reduceat(documents, first) if len(first) else documents
+    high = np.maximum.reduceat(documents, first) if len(first) else documents
+    return pa.RecordBatch.from_pydict({"key": keys[first].view(np.int64), "low": low, "above": high - low})
 
 
 def repeated(docs: DataFrame, name: Callable[[Runs], tuple[np.ndarray, np.ndarray]], folder: str, bits: int) -> KeyTable:
