@@ -28,3 +28,8 @@ def keep_listed(docs: DataFrame, ids: DataFrame, doc_id: str = "doc_id") -> Data
     """Rows of `docs` whose id is in the one column of `ids`; a null id equals a null id."""
     listed = ids.toDF("listed_id")
     return docs.join(listed, docs[doc_id].eqNullSafe(listed["listed_id"]), "left_semi")
+
+
+def drawn_by_hash(hashed: Column, wanted: int, rows: int) -> Column:
+    """Whether a row belongs to a sample of about `wanted` of `rows` rows with distinct 64-bit hashes; all, if there are fewer."""
+    return F.shiftrightunsigned(hashed, 11) < min(1.0, wanted / max(1, rows)) * 2.0 ** 53

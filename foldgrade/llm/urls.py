@@ -10,6 +10,7 @@ Spark SQL expressions and MLlib, inside the JVM.
 from __future__ import annotations
 
 import string
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline
@@ -18,7 +19,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldgrade.llm.documents import table
+from foldgrade.llm.documents import drawn_by_hash, table
 
 GRAM = 4
 FEATURES = 1 << 16
@@ -66,11 +67,11 @@ def character_grams(part: str) -> Column:
 
 
 def labelled_urls(urls: DataFrame, examples: int = EXAMPLES) -> DataFrame:
-    """host, path and label (1: block) of at most `examples` URLs for each verdict, drawn by hash."""
-    drawn = [urls.where(F.col("ruled") == verdict).select("host", "path").distinct()
-             .orderBy(F.xxhash64("host", "path"), "host", "path").limit(examples).withColumn("label", F.lit(label))
-             for verdict, label in (("allow", 0.0), ("block", 1.0))]
-    return drawn[0].unionByName(drawn[1])
+    """host, path and label (1: block) of about `examples` URLs for each verdict, drawn by hash."""
+    ruled = urls.where("ruled is not null").select("host", "path", "ruled").distinct()
+    found = {r["ruled"]: r["count"] for r in ruled.groupBy("ruled").count().collect()}
+    drawn = [(F.col("ruled") == verdict) & drawn_by_hash(F.xxhash64("host", "path"), examples, n) for verdict, n in found.items()]
+    return ruled.where(reduce(Column.__or__, drawn, F.lit(False))).select("host", "path", (F.col("ruled") == "block").cast("double").alias("label"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, labelled: DataFrame | None = None) -> DataFrame:
