@@ -4,7 +4,9 @@ Three written patterns find secrets of known form.  A linear-chain conditional
 random field adds others: it tags every word as the begin of a secret, inside
 one, or outside, from the word's shape, what precedes an assignment sign in
 it, its neighbours, and how the whole document looks.  It learns from the
-surroundings of the patterns' own matches and is decoded by Viterbi.
+surroundings of the patterns' own matches and is decoded by Viterbi.  In half of
+these examples it does not see names before assignment signs, so that it
+also learns to know a secret under another name.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldgrade.llm.documents import table
-from foldgrade.llm.words import Words, joined_bytes, slices, split_words
+from foldgrade.llm.documents import drawn_by_hash, table
+from foldgrade.llm.words import Words, joined_bytes, mix, slices, split_words
+from foldgrade.session import stored
 
 PATTERNS = {
     "assign": re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
@@ -36,6 +39,7 @@ EXAMPLES = 2000
 HASHED = 1 << 12
 STEPS = 100
 RARE = 30.0
+PADDING = np.array([0.0, -50.0, -50.0])
 FEATURES = {"always": 1, "length": 5, "changes": 4, "letters": 8, "signs": 2, "before": 8, "after": 8, "lead": HASHED,
             "previous": HASHED, "next": HASHED, "file": 16}
 RESULT = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
@@ -162,8 +166,10 @@ def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
     return tags, ((left / weight).T @ right) * moves
 
 
-def learn_tags(features: dict[str, np.ndarray], tags: np.ndarray) -> TagModel:
-    """Maximise the regularised likelihood of tagged runs of equal length (one run a row) by gradient ascent."""
+def learn_tags(features: dict[str, np.ndarray], tags: np.ndarray, inside: np.ndarray) -> TagModel:
+    """Maximise the regularised likelihood of tagged runs (one a row) by gradient ascent.
+
+    Places that are not `inside` pad runs of short texts; they are known to be outside of secrets."""
     model = TagModel({name: np.zeros((size, 3)) for name, size in FEATURES.items()}, np.zeros((3, 3)))
     true = np.eye(3)[tags]
     moves = np.zeros((3, 3))
@@ -171,8 +177,9 @@ def learn_tags(features: dict[str, np.ndarray], tags: np.ndarray) -> TagModel:
     parameters = [*model.weights.values(), model.transitions]
     squares = [np.full(p.shape, RARE ** 2) for p in parameters]
     for _ in range(STEPS):
-        likely, expected = marginals(model.scores(features), model.transitions)
-        missing = (true - likely).reshape(-1, 3).T
+        scores = np.where(inside[:, :, None], model.scores(features), PADDING)
+        likely, expected = marginals(scores, model.transitions)
+        missing = ((true - likely) * inside[:, :, None]).reshape(-1, 3).T
         gradients = [np.stack([np.bincount(features[name].ravel(), row, len(weights)) for row in missing], axis=1)
                      for name, weights in model.weights.items()]
         for parameter, square, gradient in zip(parameters, squares, [*gradients, moves - expected]):
@@ -210,14 +217,17 @@ def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, _ = joined_bytes(texts)
             tags = tagged_matches(words, data, texts, texts_to_search(data, words.data, words.text_starts))
             centres = np.flatnonzero(tags == BEGIN)
-            centres = np.concatenate([centres, mixed_places(len(centres) + 1, len(tags))])
-            lows = centres - CONTEXT
-            lows = lows[(lows >= 0) & (lows + width <= len(tags))]
-            lows = lows[words.text[lows] == words.text[lows + width - 1]]
-            if len(lows):
-                at = lows[:, None] + np.arange(width)
-                columns = {name: values[at] for name, values in word_features(words, data).items()} | {"tags": tags[at]}
-                yield pa.RecordBatch.from_pydict({"rank": (words.hashes[lows] ^ words.hashes[lows + CONTEXT]).view(np.int64)} | {
+            if len(tags):
+                centres = np.concatenate([centres, mixed_places(len(centres) + 1, len(tags))])
+                at = centres[:, None] + np.arange(width) - CONTEXT
+                inside = (at >= 0) & (at < len(tags))
+                at = np.where(inside, at, 0)
+                inside &= words.text[at] == words.text[centres][:, None]
+                rank = np.zeros(len(at), np.uint64)
+                for column in np.where(inside, words.hashes[at], np.uint64(0)).T:
+                    rank = mix(rank + column)
+                columns = {name: values[at] for name, values in word_features(words, data).items()} | {"tags": tags[at] * inside, "inside": inside}
+                yield pa.RecordBatch.from_pydict({"rank": rank.view(np.int64)} | {
                     name: pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * width, values.astype(np.int32).ravel()) for name, values in columns.items()})
 
 
@@ -227,14 +237,16 @@ def mixed_places(n: int, size: int) -> np.ndarray:
 
 
 def learn_secrets(docs: DataFrame, limit: int = EXAMPLES) -> TagModel | None:
-    """Learn from at most `limit` runs of words, chosen by hash from all documents; None if there is no example."""
-    columns = [*FEATURES, "tags"]
+    """Learn from about `limit` distinct runs of words, drawn by hash from all documents; None if there is no example."""
+    columns = [*FEATURES, "tags", "inside"]
     schema = "rank long, " + ", ".join(f"{c} array<int>" for c in columns)
-    drawn = docs.select("text").mapInArrow(examples, schema).orderBy("rank", "tags").limit(limit).toPandas()
+    found = stored(docs.select("text").mapInArrow(examples, schema).dropDuplicates(["rank"]), "secret-examples")
+    drawn = found.where(drawn_by_hash(F.col("rank"), limit, found.count())).toPandas().sort_values("rank")
     if not len(drawn):
         return None
     arrays = {c: np.stack(drawn[c]) for c in columns}
-    return learn_tags({c: arrays[c] for c in FEATURES}, arrays["tags"])
+    arrays["lead"][::2] = 0
+    return learn_tags({c: arrays[c] for c in FEATURES}, arrays["tags"], arrays["inside"] > 0)
 
 
 def learned_spans(model: TagModel | None, words: Words, data: np.ndarray) -> dict[int, list[tuple[int, int, str]]]:
