@@ -83,7 +83,7 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"].slice(first, len(texts)),
                 "n_shingles": sizes.astype(np.int64),
-                "set_id": fixed_binary(names.view(np.uint8).reshape(len(full), -1)).take(take),
+                "set_id": fixed_binary(names.view(np.uint8).reshape(len(full), 16)).take(take),
                 "coordinates": lists(coordinates.view(np.int64)).take(take),
                 "sketch": fixed_binary((least >> np.uint64(20)).astype(np.uint8)).take(take),
             })
