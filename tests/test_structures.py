@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from foldgrade.functions import codec
 from foldgrade.operators import maps as M
 from foldgrade.operators import structures as S
+from foldgrade.session import maps_writer
 
 
 def atom(serial, name, res, x, y, z, alt=" ", record="ATOM  "):
@@ -107,6 +109,13 @@ def test_pack_unpack_round_trip(spark):
     assert np.array(back["matrix"]).tobytes() == np.array(values).tobytes()
 
 
+def test_tables_with_maps_are_read_a_few_rows_at_a_time(spark, tmp_path):
+    maps_writer(spark.range(0, 40, 1, 1)).parquet(str(tmp_path / "maps"))
+    [file] = (tmp_path / "maps").glob("*.parquet")
+    stored = pq.ParquetFile(file).metadata
+    assert [stored.row_group(i).num_rows for i in range(stored.num_row_groups)] == [16, 16, 8]
+
+
 def test_png_round_trip(spark, tmp_path):
     from foldgrade.sources import files, images as I
     df = spark.createDataFrame([("x+y", 2, [0, 12, 128, 255])], "name string, n int, pixels array<int>")
