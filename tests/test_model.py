@@ -3,6 +3,10 @@
 import math
 import os
 
+import numpy as np
+
+from foldgrade.operators import maps as M
+from foldgrade.operators import model as ML
 from foldgrade.plans import model
 
 
@@ -26,3 +30,16 @@ def test_classifier_laws(spark, data_root):
 
     result = model.casp13_holdout_evaluation(spark, tables).collect()[0]
     assert result["accuracy"] > result["majority_share"]
+
+
+def test_image_features_follow_the_pooling_rule(spark):
+    rng = np.random.default_rng(1)
+    sides = [1, 2, 5, 8, 37]
+    images = [rng.integers(0, 256, (n, n), np.uint8) for n in sides]
+    df = spark.createDataFrame([(n, image.tobytes(), image.ravel().tolist()) for n, image in zip(sides, images)], "n int, pixels binary, numbers array<int>")
+    pooled = df.select("n", M.pooled_features("numbers", "n", 8).alias("pooled")).collect()
+    found = {row["n"]: row["features"].toArray() for row in ML.ImageFeatures().transform(df).collect()}
+    for row, image in zip(pooled, images):
+        bands = [np.diagonal(image, k) / 255.0 if len(image) > k else np.zeros(1) for k in range(1, 7)]
+        assert found[row["n"]][:64].tolist() == row["pooled"]
+        assert np.allclose(found[row["n"]][64:], [stat for band in bands for stat in (band.mean(), band.std())], atol=1e-7)
