@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -124,3 +125,17 @@ def test_png_round_trip(spark, tmp_path):
     assert (row["file_name"], row["height"], row["width"], row["n_channels"], row["mode"]) == ("x+y", 2, 2, 1, 0)
     assert bytes(row["data"]) == bytes([0, 12, 128, 255])
     assert (row["split"], row["label"]) == ("test", 4)
+
+
+def test_atoms_are_sorted_once_below_a_filter(spark):
+    lines = spark.createDataFrame([("a", 1, "ENDMDL")], "path string, line_no int, line string")
+    found = S.residue_arrays(lines).where("size(residues) > 0")
+    assert "element_at(array_sort" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_part_of_a_batch_converts_only_its_own_atoms():
+    atom = {"residue_no": 1, "x": 1.0, "y": 2.0, "z": 3.0}
+    part = pa.array([[{**atom, "x": float(row)}] * 4 for row in range(100)]).slice(50, 2)
+    found = codec.coordinates(part)
+    assert [xyz.tolist() for xyz in found] == [[[row] * 4, [2.0] * 4, [3.0] * 4] for row in (50.0, 51.0)]
+    assert found[0].base.size == 2 * 4 * 3
