@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from foldgrade.functions.superposition import GDT_CUTOFFS, local_scores, structures, superposed_distances
 from foldgrade.functions.text import WHITESPACE_CLASS, segments
 
+# What names a model beside its native.
+PAIR = ["path", "native_path", "candidate_id"]
 LEAST_SHARED = 3
 # Below this the root mean square distance is rounding noise.
 LEAST_RMSD = 1e-6
@@ -52,9 +54,9 @@ def _score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             common.append(len(shared))
             rmsd.append(error if error >= LEAST_RMSD else 0.0)
             gdt.append(100.0 * np.mean([(apart <= cutoff).sum() / len(native[0]) for cutoff in GDT_CUTOFFS]))
-        kept = batch.take(pa.array(rows, pa.int64()))
+        kept = batch.select(PAIR).take(pa.array(rows, pa.int64()))
         yield pa.RecordBatch.from_pydict({
-            "path": kept["path"], "native_path": kept["native_path"], "candidate_id": kept["candidate_id"],
+            **{name: kept[name] for name in PAIR},
             "common_residues": pa.array(common, pa.int32()), "rmsd": pa.array(rmsd, pa.float64()), "gdt_ts": pa.array(gdt, pa.float64())})
 
 
@@ -65,11 +67,13 @@ def score_against_natives(pairs: DataFrame) -> DataFrame:
 
 def _residue_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        # Without the residue arrays, which would be repeated for every residue as well.
+        pairs = batch.select(PAIR)
         for row, (model, native) in enumerate(zip(structures(batch["residues"]), structures(batch["native_residues"]))):
             numbers, neighbours, score = local_scores(model, native)
-            ids = batch.take(pa.array(np.full(len(numbers), row)))
+            ids = pairs.take(pa.array(np.full(len(numbers), row)))
             yield pa.RecordBatch.from_pydict({
-                "path": ids["path"], "native_path": ids["native_path"], "candidate_id": ids["candidate_id"],
+                **{name: ids[name] for name in PAIR},
                 "residue_no": pa.array(numbers, pa.int32()), "neighbours": pa.array(neighbours, pa.int32()),
                 "local_score": pa.array(score, mask=neighbours == 0)})
 

@@ -5,6 +5,7 @@ import math
 import statistics
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +137,18 @@ def test_network_features_do_not_depend_on_the_batch(spark, sf001):
         alone = session.run(None, {"image": np.frombuffer(data, np.uint8).reshape(1, 1, n, n).astype(np.float32)})[0][0]
         assert len(row.features) == 64 and row.features == pytest.approx(alone, rel=1e-4, abs=1e-5)
     assert N.with_network_features(frame.limit(0), network).count() == 0
+
+
+def straight(length):
+    return [{"residue_no": i, "x": 3.8 * i, "y": 0.0, "z": 0.0} for i in range(length)]
+
+
+def test_local_scores_do_not_repeat_the_structures():
+    pair = {"path": "m", "native_path": "n", "candidate_id": "m", "residues": straight(500), "native_residues": straight(500)}
+    kind = pa.list_(pa.struct({"residue_no": pa.int32(), "x": pa.float64(), "y": pa.float64(), "z": pa.float64()}))
+    schema = pa.schema({"path": pa.string(), "native_path": pa.string(), "candidate_id": pa.string(), "residues": kind, "native_residues": kind})
+    batch = pa.RecordBatch.from_pylist([pair], schema)
+    before = pa.total_allocated_bytes()
+    found = E._residue_batches(iter([batch]))
+    assert len(next(found)) == 500
+    assert pa.total_allocated_bytes() - before < 1 << 20
