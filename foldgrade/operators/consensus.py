@@ -8,7 +8,7 @@ of residue pairs are added up by Spark, and the mean returns to every block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -32,17 +32,17 @@ def in_blocks(models: DataFrame, block_models: int = BLOCK_MODELS) -> DataFrame:
             .withColumn("block", F.pmod(F.xxhash64("path"), F.ceil(F.col("models") / block_models)).cast("int")))
 
 
-def _aligned(rows: pa.Table) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """The residue numbers of a group's models; of each model its places among them, and its map."""
+def _aligned(rows: pa.Table) -> tuple[np.ndarray, Iterable[tuple[np.ndarray, np.ndarray]]]:
+    """The residue numbers of a group's models; of each model its places among them and its map, made one at a time."""
     found = structures(rows["residues"].combine_chunks())
     numbers = np.unique(np.concatenate([number for number, _ in found]))
-    return numbers, [np.searchsorted(numbers, number) for number, _ in found], [contact_weight(distances(xyz.T)) for _, xyz in found]
+    return numbers, ((np.searchsorted(numbers, number), contact_weight(distances(xyz.T))) for number, xyz in found)
 
 
 def _block_sums(rows: pa.Table) -> pa.Table:
-    numbers, places, maps = _aligned(rows)
+    numbers, maps = _aligned(rows)
     total, count = np.zeros((len(numbers),) * 2), np.zeros((len(numbers),) * 2, np.int64)
-    for at, weights in zip(places, maps):
+    for at, weights in maps:
         total[np.ix_(at, at)] += weights
         count[np.ix_(at, at)] += 1
     low, high = np.nonzero(np.triu(count, 1))

@@ -3,6 +3,7 @@
 import itertools
 import math
 import statistics
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -152,3 +153,14 @@ def test_local_scores_do_not_repeat_the_structures():
     found = E._residue_batches(iter([batch]))
     assert len(next(found)) == 500
     assert pa.total_allocated_bytes() - before < 1 << 20
+
+
+def test_a_block_holds_one_map_at_a_time():
+    rows = pa.Table.from_pylist([{"candidate_source": "casp8", "protein_id": "T1", "residues": straight(100)}] * 200)
+    tracemalloc.start()
+    found = C._block_sums(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found["count"].to_pylist()) == {200}
+    # 200 maps of 100 x 100 doubles would take 16 MB.
+    assert peak < 8 << 20
