@@ -19,10 +19,10 @@ def packed(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def unpacked(words: np.ndarray, width: int, at: np.ndarray) -> np.ndarray:
-    place = at.astype(np.uint64) * np.uint64(width)
-    word, shift = (place >> np.uint64(6)).astype(np.int64), place & np.uint64(63)
-    spill = (words[np.minimum(word + 1, len(words) - 1)] << ONE) << (np.uint64(63) - shift)
-    return ((words[word] >> shift) | spill) & np.uint64((1 << width) - 1)
+    place = at * width
+    word, shift = place >> 6, (place & 63).view(np.uint64)
+    spill = words.take(word + 1) << ONE << (shift ^ np.uint64(63))
+    return (words.take(word) >> shift | spill) & np.uint64((1 << width) - 1)
 
 
 class EliasFano:
@@ -55,6 +55,17 @@ class EliasFano:
             bits = np.where(beyond, bits >> np.uint64(step), bits)
         return place
 
+    def zero_before(self, place: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        """Place of the zero before the one with this place and rank, or -1; mostly it is in the same word."""
+        word = place >> 6
+        bits = ~self.high[word] & ((ONE << (place & 63).astype(np.uint64)) - ONE)
+        for step in (1, 2, 4, 8, 16, 32):
+            bits |= bits >> np.uint64(step)
+        before = word * 64 + np.bitwise_count(bits) - 1
+        far = np.flatnonzero(bits == 0)
+        before[far] = np.where(rank[far] > 0, self.zero_place(np.maximum(rank[far] - 1, 0)), -1)
+        return before
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Index of each key in the sequence, or -1.  Sorted keys are found fastest."""
         found = np.full(len(keys), -1, np.int64)
@@ -62,8 +73,8 @@ class EliasFano:
         last = 64 * len(self.high) - self.size - 1
         here = np.flatnonzero(upper <= np.uint64(max(0, last)))
         bucket, want = upper[here].astype(np.int64), keys[here] & np.uint64((1 << self.width) - 1)
-        high = self.zero_place(bucket) - bucket
-        low = np.where(bucket > 0, self.zero_place(np.maximum(bucket - 1, 0)) - bucket + 1, 0)
+        place = self.zero_place(bucket)
+        high, low = place - bucket, self.zero_before(place, bucket) - bucket + 1
         end = high.copy()
         open_ = np.flatnonzero(low < high)
         while len(open_):

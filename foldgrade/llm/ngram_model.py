@@ -36,6 +36,8 @@ SHARD_ROWS = 1_000_000
 # Probabilities are kept in 16 bits, rounded down: no context ever gives away more than it has.
 CODES_PER_DECADE = 4000
 COMBINED = 2_000_000
+# Text looked up at a time.  Every file of a level is searched once for it, so less text would take longer in a large model.
+LOOKED_UP_BYTES = 4 << 20
 FILES = "shard long, path string, n long, tokens long"
 PARTS = "shard long, size long, keys binary, counts binary"
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -150,7 +152,7 @@ def combined(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
-        for _, texts in slices(batch["text"]):
+        for _, texts in slices(batch["text"], LOOKED_UP_BYTES):
             yield split_words(texts)
 
 
@@ -168,13 +170,25 @@ def successor_keys(contexts: np.ndarray, ranks: np.ndarray, span: int, words: in
 
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct keys, how often each occurs, and where each given key is among them."""
-    order = np.lexsort(keys[::-1])
-    ordered = keys[:, order]
-    new = np.append(True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0))[:len(order)]
+    files, inside = keys
+    bits = int(inside.max(initial=0)).bit_length()
+    if bits + int(files.max(initial=0) + 1).bit_length() < 64:
+        # Small enough to be sorted as one number, which takes a fraction of the time.
+        whole = (files + 1) << bits | inside
+        order = np.argsort(whole)
+        whole = whole[order]
+        new = np.diff(whole, prepend=-1) != 0
+        first = np.flatnonzero(new)
+        distinct = np.stack([(whole[first] >> bits) - 1, whole[first] & ((1 << bits) - 1)])
+    else:
+        order = np.lexsort((inside, files))
+        ordered = keys[:, order]
+        new = np.append(True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0))
+        first = np.flatnonzero(new)
+        distinct = ordered[:, first]
     inverse = np.empty(len(order), np.int64)
     inverse[order] = np.cumsum(new) - 1
-    first = np.flatnonzero(new)
-    return ordered[:, first], np.diff(np.append(first, len(order))), inverse
+    return distinct, np.diff(np.append(first, len(order))), inverse
 
 
 def ranked(vocabulary: Vocabulary, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -293,7 +307,7 @@ def score(model: Model):
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = model.vocabulary.tokens + model.vocabulary.words + 1
         for batch in batches:
-            for first, texts in slices(batch["text"]):
+            for first, texts in slices(batch["text"], LOOKED_UP_BYTES):
                 words = split_words(texts)
                 ranks, counts, begins = ranked(model.vocabulary, words)
                 base = (counts + 1) / total
