@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldgrade.functions.codec import CONTACT_CUTOFF, from_maps
+from foldgrade.session import stored
 
 BANDS = 6
 CLOSE = (8.0, 4.5)
@@ -70,16 +71,15 @@ def fit(training: DataFrame, penalties: tuple[float, ...] = PENALTIES, folds: in
     targets = [row["target"] for row in training.select("target").distinct().orderBy("target").collect()]
     folds = min(folds, len(targets))
     fold = training.sparkSession.createDataFrame([(target, i % folds) for i, target in enumerate(targets)], "target string, fold int")
-    rows = rule.transform(training.join(fold, training["target"].eqNullSafe(fold["target"])).select("residues", "score", "fold")).cache()
+    # Stored in few partitions: the regressions read them dozens of times, with a task for each.
+    rows = stored(rule.transform(training.join(fold, training["target"].eqNullSafe(fold["target"])).select("residues", "score", "fold"))
+                  .hint("rebalance"), "map-features")
     regression = LinearRegression(labelCol="score", regParam=penalties[len(penalties) // 2])
-    try:
-        if folds > 1:
-            best = CrossValidator(estimator=regression, estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, penalties).build(),
-                                  evaluator=RegressionEvaluator(labelCol="score", metricName="mae"), numFolds=folds, foldCol="fold").fit(rows).bestModel
-        else:
-            best = regression.fit(rows)
-    finally:
-        rows.unpersist()
+    if folds > 1:
+        best = CrossValidator(estimator=regression, estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, penalties).build(),
+                              evaluator=RegressionEvaluator(labelCol="score", metricName="mae"), numFolds=folds, foldCol="fold").fit(rows).bestModel
+    else:
+        best = regression.fit(rows)
     bounded = SQLTransformer(statement="SELECT *, greatest(0D, least(100D, prediction)) AS predicted_score FROM __THIS__")
     return Pipeline(stages=[rule, best, bounded]).fit(training.limit(0))
 

@@ -27,3 +27,19 @@ def test_one_prediction_per_listed_model(spark, odd):
 def test_no_training_rows(spark, odd, monkeypatch):
     monkeypatch.setattr(P, "split_of", lambda c: P.F.lit("test"))
     assert {row.predicted_score for row in P.predict_gdt_scores(spark, odd).collect()} == {None}
+
+
+def test_few_tasks_however_many_partitions(spark):
+    # Made-up structures: a line of residues, bent more for lower scores.
+    rows = spark.range(0, 80, 1, 40).selectExpr(
+        "concat('T', id % 8) target", "double(id) score",
+        "transform(sequence(1, 12), i -> struct(i residue_no, 3.8D * i x, sin(i * id) * (80 - id) / 40 y, 0D z)) residues")
+    spark.sparkContext.setJobGroup("fit", "fit the score model")
+    try:
+        SM.fit(rows)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("fit") for stage in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+    assert 0 < tasks < 500, tasks
