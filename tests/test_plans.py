@@ -3,7 +3,8 @@
 import os
 import re
 
-from foldgrade.plans import catalog, images, labels, store
+from foldgrade.plans import catalog, common, images, labels, store
+from foldgrade.sources.tables import read_table
 
 
 def plan(df):
@@ -40,3 +41,10 @@ def test_pattern_scan_is_pushed_down_and_pruned(spark, data_root):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(candidate_id,T095)" in text
     assert "contact_map" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_image_export_reads_the_structure_lines_once(spark, data_root, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(common, "read_table", lambda session, folder, name: read.append(name) or read_table(session, folder, name))
+    images.export_images(spark, os.path.join(data_root, "sf0.001"), f"{tmp_path}/images")
+    assert read.count("structure_lines") == 1
