@@ -48,3 +48,8 @@ def test_image_export_reads_the_structure_lines_once(spark, data_root, tmp_path,
     monkeypatch.setattr(common, "read_table", lambda session, folder, name: read.append(name) or read_table(session, folder, name))
     images.export_images(spark, os.path.join(data_root, "sf0.001"), f"{tmp_path}/images")
     assert read.count("structure_lines") == 1
+
+
+def test_filters_on_quality_labels_read_few_scores(spark, odd):
+    text = images.image_export_rejects(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < text.count("regexp_extract_all(") <= 6
