@@ -43,3 +43,8 @@ def test_image_features_follow_the_pooling_rule(spark):
         bands = [np.diagonal(image, k) / 255.0 if len(image) > k else np.zeros(1) for k in range(1, 7)]
         assert found[row["n"]][:64].tolist() == row["pooled"]
         assert np.allclose(found[row["n"]][64:], [stat for band in bands for stat in (band.mean(), band.std())], atol=1e-7)
+
+
+def test_held_out_images_are_graded_once(spark, data_root):
+    counts = model.casp13_holdout_evaluation(spark, os.path.join(data_root, "sf0.01"))
+    assert "FileScan image" not in counts._jdf.queryExecution().optimizedPlan().toString() + counts._jdf.queryExecution().executedPlan().toString()
