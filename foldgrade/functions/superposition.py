@@ -15,8 +15,11 @@ SURROUNDINGS = 15.0
 
 
 def structures(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Residue numbers and coordinates (n x 3) of each row of a residue array column."""
-    offsets, atoms = column.offsets.to_numpy(), column.values
+    """Residue numbers and coordinates (n x 3) of each row of a residue array column.
+
+    A part of a longer column shares its values, so only those of the part's own rows are converted."""
+    offsets = column.offsets.to_numpy()
+    atoms, offsets = column.values[offsets[0]:offsets[-1]], offsets - offsets[0]
     numbers = atoms.field("residue_no").to_numpy()
     xyz = np.stack([atoms.field(axis).to_numpy(zero_copy_only=False) for axis in "xyz"], axis=1)
     return [(numbers[a:b], xyz[a:b]) for a, b in zip(offsets, offsets[1:])]

@@ -17,6 +17,8 @@ PAIR = ["path", "native_path", "candidate_id"]
 LEAST_SHARED = 3
 # Below this the root mean square distance is rounding noise.
 LEAST_RMSD = 1e-6
+# Pairs whose coordinates are converted at a time: a batch may hold thousands.
+PART_PAIRS = 64
 
 # A report line on one residue: 'LGA', chain and number in the model, chain and number in the native, distance.
 RESIDUE_LINE = (f"^{WHITESPACE_CLASS}*LGA{WHITESPACE_CLASS}+\\p{{L}}{WHITESPACE_CLASS}+[+-]?[0-9]+{WHITESPACE_CLASS}+\\p{{L}}{WHITESPACE_CLASS}+"
@@ -41,8 +43,14 @@ def with_natives(models: DataFrame, natives: DataFrame, residues: DataFrame) ->
     return model.join(native, ["candidate_source", "protein_id"]).select("path", "native_path", "candidate_id", "residues", "native_residues")
 
 
-def _score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        for first in range(0, len(batch), PART_PAIRS):
+            yield batch.slice(first, PART_PAIRS)
+
+
+def _score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _parts(batches):
         rows, common, rmsd, gdt = [], [], [], []
         for row, (model, native) in enumerate(zip(structures(batch["residues"]), structures(batch["native_residues"]))):
             shared, in_model, in_native = np.intersect1d(model[0], native[0], assume_unique=True, return_indices=True)
@@ -66,7 +74,7 @@ def score_against_natives(pairs: DataFrame) -> DataFrame:
 
 
 def _residue_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         # Without the residue arrays, which would be repeated for every residue as well.
         pairs = batch.select(PAIR)
         for row, (model, native) in enumerate(zip(structures(batch["residues"]), structures(batch["native_residues"]))):

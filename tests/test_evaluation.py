@@ -164,3 +164,18 @@ def test_a_block_holds_one_map_at_a_time():
     assert set(found["count"].to_pylist()) == {200}
     # 200 maps of 100 x 100 doubles would take 16 MB.
     assert peak < 8 << 20
+
+
+def test_scoring_a_large_batch_converts_few_structures_at_a_time():
+    rows, n = 2000, 200
+    numbers = pa.array(np.tile(np.arange(n, dtype=np.int32), rows))
+    atoms = pa.StructArray.from_arrays([numbers, *map(pa.array, np.random.default_rng(0).normal(size=(3, rows * n)))], ["residue_no", "x", "y", "z"])
+    column = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * n), atoms)
+    names = pa.array([f"made-up-{row}" for row in range(rows)])
+    batch = pa.record_batch([names, names, names, column, column], [*E.PAIR, "residues", "native_residues"])
+    tracemalloc.start()
+    scored = pa.Table.from_batches(E._score_batches([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored["path"].to_pylist() == names.to_pylist() and set(scored["gdt_ts"].to_pylist()) == {100.0}
+    assert peak < 5e6
